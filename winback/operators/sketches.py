@@ -1,0 +1,48 @@
+"""Frequent items with bounded memory (Misra-Gries summaries merged across tasks)."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.DataFrame, group: str, item: str, capacity: int) -> pd.DataFrame:
+    """Misra-Gries reduction: per group keep the ``capacity`` largest counters minus the next one."""
+    out = []
+    for _, g in counts.groupby(group, sort=False):
+        g = g.sort_values("count", ascending=False, kind="stable")
+        cut = int(g["count"].iloc[capacity]) if len(g) > capacity else 0
+        top = g.head(capacity).copy()
+        top["count"] = top["count"] - cut
+        out.append(top[top["count"] > 0])
+    if not out:
+        return counts.head(0)
+    return pd.concat(out, ignore_index=True)[[group, item, "count"]]
+
+
+def frequent_items(df: DataFrame, group: str, item: str, capacity: int) -> DataFrame:
+    """Approximate counts of the most frequent ``item`` values per ``group``.
+
+    Every task summarises its rows into at most ``capacity`` counters per
+    group; the summaries (not the rows) are then merged per group.  Each
+    estimate undercounts the true count by at most n / (capacity + 1), where
+    n is the group's row count, and every item above that share survives.
+    """
+    schema = f"{group} string, {item} string, count long"
+
+    def summarise(batches):
+        local = None
+        for pdf in batches:
+            c = pdf.groupby([group, item], dropna=False).size().reset_index(name="count")
+            local = c if local is None else pd.concat([local, c]).groupby([group, item], dropna=False)["count"].sum().reset_index()
+            local = _reduce(local, group, item, capacity)
+        if local is not None and len(local):
+            yield local
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        summed = pdf.groupby([group, item], dropna=False)["count"].sum().reset_index()
+        return _reduce(summed, group, item, capacity)
+
+    partial = df.select(group, item).mapInPandas(summarise, schema)
+    return partial.groupBy(group).applyInPandas(merge, schema)
