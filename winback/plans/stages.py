@@ -18,10 +18,22 @@ from winback.sources import Inputs
 
 
 class Stages:
-    def __init__(self, inputs: Inputs, config: LifecycleConfig = DEFAULT, known: DataFrame | None = None):
+    def __init__(
+        self,
+        inputs: Inputs,
+        config: LifecycleConfig = DEFAULT,
+        known: DataFrame | None = None,
+        lost: DataFrame | None = None,
+        network: DataFrame | None = None,
+        timeline: DataFrame | None = None,
+    ):
+        """Stages over ``inputs``; stored results of earlier stages may be passed in."""
         self.inputs = inputs
         self.config = config
         self._known = known
+        self._lost = lost
+        self._network = network
+        self._timeline = timeline
 
     @property
     def spark(self):
@@ -53,6 +65,8 @@ class Stages:
 
     @cached_property
     def lost_returns(self) -> DataFrame:
+        if self._lost is not None:
+            return self._lost
         i = self.inputs
         first = returns.first_per_day(self.return_stream("event"), per_app=False)
         return returns.lost_returns(first, i.user_ids, self.known_returns, i.users, self.config.assumed_gap_days)
@@ -60,12 +74,15 @@ class Stages:
     @cached_property
     def tagged_returns(self) -> DataFrame:
         i = self.inputs
+        network = self._network if self._network is not None else i.reengagements_network
         return timeline.tag_returns(
-            self.known_returns, i.hidden_returns, self.lost_returns, i.reengagements_attributed, i.reengagements_network
+            self.known_returns, i.hidden_returns, self.lost_returns, i.reengagements_attributed, network
         )
 
     @cached_property
     def return_timeline(self) -> DataFrame:
+        if self._timeline is not None:
+            return self._timeline
         return timeline.timeline_from_tagged(self.tagged_returns, self.config.as_of)
 
     # Revenue -----------------------------------------------------------------
