@@ -26,6 +26,7 @@ class Stages:
         lost: DataFrame | None = None,
         network: DataFrame | None = None,
         timeline: DataFrame | None = None,
+        purchases: DataFrame | None = None,
     ):
         """Stages over ``inputs``; stored results of earlier stages may be passed in."""
         self.inputs = inputs
@@ -34,11 +35,16 @@ class Stages:
         self._lost = lost
         self._network = network
         self._timeline = timeline
+        self._purchases = purchases
 
     @property
     def spark(self):
         return self.inputs.spark
 
+    @property
+    def purchases(self) -> DataFrame:
+        return self._purchases if self._purchases is not None else self.inputs.purchases
+
     # Returns -----------------------------------------------------------------
 
     def return_stream(self, date_basis: str = "event", with_feed: bool = False) -> DataFrame:
@@ -94,7 +100,7 @@ class Stages:
     @cached_property
     def install_revenue(self) -> DataFrame:
         c, i = self.config, self.inputs
-        return revenue.install_revenue(i.users, i.partners, i.purchases, c.apps, c.start, c.end, c.horizons)
+        return revenue.install_revenue(i.users, i.partners, self.purchases, c.apps, c.start, c.end, c.horizons)
 
     def qualified_returns_from(self, timeline_df: DataFrame) -> DataFrame:
         c = self.config
@@ -108,7 +114,7 @@ class Stages:
 
     @cached_property
     def return_revenue(self) -> DataFrame:
-        return revenue.return_revenue(self.qualified_returns, self.inputs.purchases, self.config.horizons)
+        return revenue.return_revenue(self.qualified_returns, self.purchases, self.config.horizons)
 
     @cached_property
     def install_overlap(self) -> DataFrame:
