@@ -107,7 +107,9 @@ WHERE s.hour % 86400 = 0
 
 SNAPSHOT_LAST_ACTIVE_SQL = _snapshot_sql("2021-01-01", "2023-09-30")
 
-KNOWN_RETURNS_CTE = f"""
+def known_returns_sql(apps, start: str, end: str) -> str:
+    """Known returns for ``apps`` and days ``start..end`` as SQL."""
+    return f"""
 SELECT DISTINCT f.app_short, f.customer_user_id AS user_id, f.install_date, f.install_time, f.country_code,
        f.media_source, l.last_active
 FROM (
@@ -115,12 +117,15 @@ FROM (
     SELECT *, CAST(install_time AS DATE) AS install_date,
       row_number() OVER (PARTITION BY app_short, customer_user_id, CAST(install_time AS DATE)
         ORDER BY install_time ASC NULLS LAST, country_code ASC NULLS LAST, media_source ASC NULLS LAST) AS rn
-    FROM ({_stream_sql(BACKFILL_APPS, "2021-01-01", "2023-09-30", "install")}) s) x
+    FROM ({_stream_sql(apps, start, end, "install")}) s) x
   WHERE rn = 1) f
-JOIN ({_snapshot_sql("2021-01-01", "2023-09-30")}) l
+JOIN ({_snapshot_sql(start, end)}) l
   ON f.app_short = l.app_short AND f.customer_user_id = l.event_user AND f.install_date = l.day
 """
 
+
+KNOWN_RETURNS_CTE = known_returns_sql(BACKFILL_APPS, "2021-01-01", "2023-09-30")
+
 KNOWN_RETURNS_BACKFILL_SQL = KNOWN_RETURNS_CTE
 
 LOST_RETURNS_CTE = f"""
