@@ -16,7 +16,6 @@ from pyspark.sql.types import DataType, StringType
 # Accepted time text: "YYYY-MM-DD HH:MM:SS" with an optional dot and 1 to 6 digits.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 SECONDS_PER_DAY = 86400
 
 
@@ -41,9 +40,19 @@ def to_ntz(c: Column | str) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a zone-free timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ms_to_exact_timestamp(c: Column | str) -> Column:
+    """Epoch milliseconds as a zone-free timestamp, keeping the milliseconds."""
+    return F.timestamp_add("MILLISECOND", _col(c), epoch())
+
+
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:
     """Whole epoch seconds as a zone-free timestamp (UTC wall clock)."""
-    return F.timestamp_add("SECOND", _col(c), _EPOCH)
+    return F.timestamp_add("SECOND", _col(c), epoch())
 
 
 def int_div(c: Column | str, divisor: int) -> Column:

@@ -147,25 +147,31 @@ WHERE NOT EXISTS (SELECT 1 FROM ({KNOWN_RETURNS_CTE}) k WHERE k.user_id = f.cust
 
 LOST_RETURNS_BUILD_SQL = LOST_RETURNS_CTE
 
-TIMELINE_CTE = f"""
+def timeline_sql(through: str | None = None) -> str:
+    """The return timeline as SQL, optionally from the tagged rows dated up to ``through`` only."""
+    cut = f"WHERE install_date <= DATE '{through}'" if through else ""
+    return f"""
 SELECT app_short, user_id, install_date, install_time, country_code, media_source, last_active, switch_date, reinstall_type
 FROM (
   SELECT *, row_number() OVER (PARTITION BY app_short, user_id, install_date ORDER BY seq) AS day_rank
   FROM (
     SELECT *, coalesce(lead(install_time) OVER w, TIMESTAMP '2023-12-01 00:00:00') AS switch_date,
            row_number() OVER w AS seq
-    FROM (
+    FROM (SELECT * FROM (
       SELECT *, 'normal' AS reinstall_type FROM ({KNOWN_RETURNS_CTE}) k
       UNION ALL SELECT *, 'hidden' FROM hidden_returns
       UNION ALL SELECT *, 'lost' FROM ({LOST_RETURNS_CTE}) l
       UNION ALL SELECT *, 're-engagement' FROM reengagements_attributed
-      UNION ALL SELECT *, 're-engagement' FROM reengagements_network) t
+      UNION ALL SELECT *, 're-engagement' FROM reengagements_network) s {cut}) t
     WINDOW w AS (PARTITION BY user_id, app_short ORDER BY install_time ASC NULLS LAST, install_date ASC NULLS LAST,
                  country_code ASC NULLS LAST, media_source ASC NULLS LAST, last_active ASC NULLS LAST,
                  reinstall_type ASC NULLS LAST)) a) b
 WHERE day_rank = 1
 """
 
+
+TIMELINE_CTE = timeline_sql()
+
 RETURN_TIMELINE_BUILD_SQL = TIMELINE_CTE
 
 

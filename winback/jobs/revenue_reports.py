@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from winback.functions import asc_last, month_start
-from winback.jobs.lifecycle import FIRST_INSTALLS_CTE, INSTALL_REVENUE_CTE, stages
+from winback.jobs.lifecycle import FIRST_INSTALLS_CTE, INSTALL_REVENUE_CTE, RETURN_REVENUE_CTE, stages
 from winback.operators.purchases import dedup_purchases
 from winback.operators.ranking import rank_within_groups, top_k_per_group
 from winback.operators.revenue import install_records_in_range, purchase_days
 from winback.sources import Inputs
 
-AMOUNT = F.col("revenue_usd")
 
 
 def daily_revenue_frame(purchases: DataFrame) -> DataFrame:
@@ -20,11 +19,11 @@ def daily_revenue_frame(purchases: DataFrame) -> DataFrame:
     p = dedup_purchases(purchases).where(F.col("created").isNotNull())
     zero = F.lit(0).cast("decimal(38,2)")
     return p.groupBy("app_short", F.col("created").cast("date").alias("day")).agg(
-        F.coalesce(F.sum(F.when(AMOUNT > 0, AMOUNT)), zero).cast("double").alias("gross"),
-        F.coalesce(F.sum(F.when(AMOUNT < 0, AMOUNT)), zero).cast("double").alias("refunds"),
-        F.coalesce(F.sum(AMOUNT), zero).cast("double").alias("net"),
-        F.count(F.when(AMOUNT > 0, 1)).alias("purchases"),
-        F.count_distinct(F.when(AMOUNT > 0, F.col("player_id"))).alias("payers"),
+        F.coalesce(F.sum(F.when(F.col("revenue_usd") > 0, F.col("revenue_usd"))), zero).cast("double").alias("gross"),
+        F.coalesce(F.sum(F.when(F.col("revenue_usd") < 0, F.col("revenue_usd"))), zero).cast("double").alias("refunds"),
+        F.coalesce(F.sum(F.col("revenue_usd")), zero).cast("double").alias("net"),
+        F.count(F.when(F.col("revenue_usd") > 0, 1)).alias("purchases"),
+        F.count_distinct(F.when(F.col("revenue_usd") > 0, F.col("player_id"))).alias("payers"),
     )
 
 
@@ -41,12 +40,12 @@ FROM (SELECT DISTINCT * FROM purchases) p WHERE created IS NOT NULL GROUP BY 1,
 
 def refund_summary(spark: SparkSession, root: str) -> DataFrame:
     """Monthly refund count, refunded amount and refund rate per app."""
-    p = dedup_purchases(Inputs(spark, root).purchases).where(F.col("created").isNotNull() & AMOUNT.isNotNull())
+    p = dedup_purchases(Inputs(spark, root).purchases).where(F.col("created").isNotNull() & F.col("revenue_usd").isNotNull())
     zero = F.lit(0).cast("decimal(38,2)")
     out = p.groupBy("app_short", month_start("created").alias("month")).agg(
-        F.count(F.when(AMOUNT < 0, 1)).alias("refund_count"),
-        F.coalesce(F.abs(F.sum(F.when(AMOUNT < 0, AMOUNT))), zero).alias("_refund"),
-        F.coalesce(F.sum(F.when(AMOUNT > 0, AMOUNT)), zero).alias("_gross"),
+        F.count(F.when(F.col("revenue_usd") < 0, 1)).alias("refund_count"),
+        F.coalesce(F.abs(F.sum(F.when(F.col("revenue_usd") < 0, F.col("revenue_usd")))), zero).alias("_refund"),
+        F.coalesce(F.sum(F.when(F.col("revenue_usd") > 0, F.col("revenue_usd"))), zero).alias("_gross"),
     )
     return out.select(
         "app_short",
@@ -72,8 +71,8 @@ FROM (
 
 def player_net(purchases: DataFrame) -> DataFrame:
     """Net revenue and purchase count per (app, player), over deduplicated purchases."""
-    p = dedup_purchases(purchases).where(F.col("player_id").isNotNull() & AMOUNT.isNotNull())
-    return p.groupBy("app_short", "player_id").agg(F.sum(AMOUNT).alias("net"), F.count(F.lit(1)).alias("purchases"))
+    p = dedup_purchases(purchases).where(F.col("player_id").isNotNull() & F.col("revenue_usd").isNotNull())
+    return p.groupBy("app_short", "player_id").agg(F.sum(F.col("revenue_usd")).alias("net"), F.count(F.lit(1)).alias("purchases"))
 
 
 def top_payers(spark: SparkSession, root: str) -> DataFrame:
@@ -163,9 +162,9 @@ WHERE rank <= 3
 def revenue_by_source_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue credited to the media source of the paying player's first install."""
     s = stages(spark, root)
-    p = dedup_purchases(s.inputs.purchases).where(F.col("created").isNotNull() & AMOUNT.isNotNull())
+    p = dedup_purchases(s.inputs.purchases).where(F.col("created").isNotNull() & F.col("revenue_usd").isNotNull())
     per_player_month = p.groupBy("app_short", "player_id", month_start("created").alias("month")).agg(
-        F.sum(AMOUNT).alias("_rev"), F.max(AMOUNT > 0).alias("_paid")
+        F.sum(F.col("revenue_usd")).alias("_rev"), F.max(F.col("revenue_usd") > 0).alias("_paid")
     )
     w = Window.partitionBy("app_short", "player_id").orderBy(*asc_last("install_datetime", "user_id"))
     credit = (
@@ -257,3 +256,47 @@ SELECT s.app_short, s.install_month, o.day_offset, s.installs,
                  AND c.off <= o.day_offset), 0) AS DOUBLE) AS cumulative_revenue
 FROM sizes s CROSS JOIN offs o
 """
+
+
+def reactivation_payer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often qualified returns pay within 30 days, and how much, by app, return kind and days-away bucket."""
+    rr = stages(spark, root).return_revenue
+    zero = F.lit(0).cast("decimal(38,2)")
+    out = rr.groupBy("app_short", "reinstall_type", "install_type").agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.count(F.when(F.col("revenue_30_after_r") > 0, 1)).alias("payers_30"),
+        F.sum(F.coalesce(F.col("revenue_30_after_r"), zero)).cast("double").alias("revenue_30"),
+        F.sum(F.coalesce(F.col("revenue_all_after_r"), zero)).cast("double").alias("revenue_all"),
+    )
+    return out.select(
+        "app_short", "reinstall_type", "install_type", "returns", "payers_30",
+        (F.col("payers_30") / F.col("returns")).alias("payer_rate"), "revenue_30", "revenue_all",
+    )
+
+
+REACTIVATION_PAYER_RATE_SQL = f"""
+SELECT app_short, reinstall_type, install_type, count(*) AS returns,
+  count(*) FILTER (WHERE revenue_30_after_r > 0) AS payers_30,
+  count(*) FILTER (WHERE revenue_30_after_r > 0) / count(*) AS payer_rate,
+  CAST(sum(coalesce(revenue_30_after_r, 0)) AS DOUBLE) AS revenue_30,
+  CAST(sum(coalesce(revenue_all_after_r, 0)) AS DOUBLE) AS revenue_all
+FROM ({RETURN_REVENUE_CTE}) rr GROUP BY 1, 2, 3
+"""
+
+
+def source_switch_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Media sources that win back users, by the source of the users' first install, with the revenue they bring."""
+    rr = stages(spark, root).return_revenue.where(F.col("reinstall_type").isin("normal", "hidden"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    return rr.groupBy("app_short", "first_install_source", "media_source").agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.count_distinct("user_id").alias("users"),
+        F.sum(F.coalesce(F.col("revenue_all_after_r"), zero)).cast("double").alias("revenue_all"),
+    )
+
+
+SOURCE_SWITCH_MATRIX_SQL = f"""
+SELECT app_short, first_install_source, media_source, count(*) AS returns, count(DISTINCT user_id) AS users,
+  CAST(sum(coalesce(revenue_all_after_r, 0)) AS DOUBLE) AS revenue_all
+FROM ({RETURN_REVENUE_CTE}) rr WHERE reinstall_type IN ('normal', 'hidden') GROUP BY 1, 2, 3
+"""

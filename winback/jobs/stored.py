@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.config import DEFAULT
+from winback.jobs.lifecycle import KNOWN_RETURNS_CTE
+from winback.jobs.sqlparts import parse_sql
 from winback.jobs.revenue_reports import daily_revenue_frame
 from winback.operators.identity import connected_components, identity_edges
 from winback.plans import backfill as bf
@@ -47,6 +49,19 @@ def known_returns_switch_rewrite(spark: SparkSession, root: str) -> DataFrame:
     return tables.switch_rewrite(wh, bf.TABLE, DEFAULT.as_of)
 
 
+def switch_sql(source: str) -> str:
+    """Switch dates over a return table given as SQL: next row's time in the user's app, else the as-of date."""
+    return f"""
+SELECT DISTINCT *, coalesce(lead(install_time) OVER (PARTITION BY user_id, app_short
+    ORDER BY install_time ASC NULLS LAST, install_date ASC NULLS LAST, country_code ASC NULLS LAST,
+             media_source ASC NULLS LAST, last_active ASC NULLS LAST), TIMESTAMP '2023-12-01 00:00:00') AS switch_date
+FROM ({source}) r
+"""
+
+
+KNOWN_RETURNS_SWITCH_REWRITE_SQL = switch_sql(KNOWN_RETURNS_CTE)
+
+
 def reengagement_network_switch_rewrite(spark: SparkSession, root: str) -> DataFrame:
     """Copy the network re-engagement feed into the warehouse, then rewrite it in place with switch dates."""
     wh = Warehouse.fresh(spark, "network_switch")
@@ -54,6 +69,9 @@ def reengagement_network_switch_rewrite(spark: SparkSession, root: str) -> DataF
     return tables.switch_rewrite(wh, "reengagements_network", DEFAULT.as_of)
 
 
+REENGAGEMENT_NETWORK_SWITCH_REWRITE_SQL = switch_sql("SELECT * FROM reengagements_network")
+
+
 def return_timeline_build(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of ``return_timeline``, clustered by user."""
     wh = Warehouse.fresh(spark, "timeline")
@@ -81,6 +99,29 @@ def raw_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return wh.table("typed_feeds").select(*cols).unionByName(wh.table("feed_quarantine").select(*cols))
 
 
+def _typed_feed_sql(feed: str, table: str, retarget: bool) -> str:
+    it, et = parse_sql("install_time"), parse_sql("event_time")
+    kind = "retargeting_conversion_type" if retarget else "CAST(NULL AS VARCHAR)"
+    valid = (
+        f"NOT ((install_time IS NOT NULL AND {it} IS NULL) OR (event_time IS NOT NULL AND {et} IS NULL)) "
+        f"AND customer_user_id IS NOT NULL AND {et} IS NOT NULL"
+    )
+    return (
+        f"SELECT '{feed}' AS feed, app_short, customer_user_id, attribution_id, event_name, {kind} AS retargeting_conversion_type, "
+        f"install_time, event_time, {it} AS install_ts, {et} AS event_ts, country_code, media_source, campaign, month, "
+        f"{valid} AS valid FROM {table}"
+    )
+
+
+RAW_FEED_INGEST_SQL = " UNION ALL ".join(
+    [
+        _typed_feed_sql("paid", "paid_reinstalls", False),
+        _typed_feed_sql("organic", "organic_reinstalls", False),
+        _typed_feed_sql("retargeting", "retargeting_conversions", True),
+    ]
+)
+
+
 def purchase_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Write the deduplicated purchases table and return it."""
     return ingest.store_deduplicated_purchases(Inputs(spark, root), Warehouse.fresh(spark, "purchases"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from winback.functions import day_diff, month_start
 from winback.jobs.lifecycle import TIMELINE_CTE, stages
 
-DORMANCY = day_diff(F.col("install_time"), F.col("last_active"))
+def days_away():
+    """Calendar days from the last activity to the return."""
+    return day_diff(F.col("install_time"), F.col("last_active"))
 
 
 def dormancy_label(days):
@@ -26,7 +28,7 @@ def dormancy_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Returns and returning users by app, month, return kind and days-away bucket."""
     t = stages(spark, root).return_timeline
     return t.groupBy(
-        "app_short", month_start("install_date").alias("month"), "reinstall_type", dormancy_label(DORMANCY).alias("bucket")
+        "app_short", month_start("install_date").alias("month"), "reinstall_type", dormancy_label(days_away()).alias("bucket")
     ).agg(F.count(F.lit(1)).alias("returns"), F.count_distinct("user_id").alias("users"))
 
 
@@ -123,7 +125,7 @@ def user_timeline_export(spark: SparkSession, root: str) -> DataFrame:
 def approx_dormancy_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of days away per app and return kind."""
     t = stages(spark, root).return_timeline.where(F.col("last_active").isNotNull())
-    q = F.percentile_approx(DORMANCY, [0.5, 0.9], 10000)
+    q = F.percentile_approx(days_away(), [0.5, 0.9], 10000)
     return (
         t.groupBy("app_short", "reinstall_type")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

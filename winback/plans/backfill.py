@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from winback.operators.coverage import slice_grid
 from winback.operators.dims import bounded_broadcast
 from winback.operators.returns import known_returns_from_feeds
 from winback.plans.store import Warehouse
@@ -27,14 +28,6 @@ SLICE_TYPES = ["string", "date"]
 COLUMNS = ["user_id", "install_time", "country_code", "media_source", "last_active", "app_short", "install_date"]
 
 
-def slice_grid(spark: SparkSession, apps: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
-    """Every (app, day) slice of a request, built on Spark (apps x calendar days)."""
-    return (
-        spark.createDataFrame([(a,) for a in apps], "app_short string")
-        .crossJoin(spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("install_date")))
-    )
-
-
 def commit_log_path(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/{TABLE}__commits"
 
@@ -138,7 +131,7 @@ def _load_unit(
     )
 
 
-def repair_gaps(inputs: Inputs, warehouse: Warehouse, apps_in_request: Sequence[str] | None = None) -> DataFrame:
+def repair_gaps(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Reload the empty cells of the table's observed grid; returns (app, day, rows_loaded).
 
     The observed grid is every app present crossed with every day present,
