@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+# Ship this module's functions to Python workers by value, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _reduce(counts: pd.DataFrame, group: str, item: str, capacity: int) -> pd.DataFrame:
