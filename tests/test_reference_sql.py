@@ -1,0 +1,75 @@
+"""Each job's DataFrame result equals its DuckDB reference statement, as a bag of rows."""
+
+import pytest
+
+from tests.compare import diff, duck
+from winback.jobs import activity, audits, coverage, lifecycle, revenue_reports, stored, timeline_reports
+
+CASES = [
+    (lifecycle.unified_return_feeds, lifecycle.UNIFIED_RETURN_FEEDS_SQL),
+    (lifecycle.first_return_per_day, lifecycle.FIRST_RETURN_PER_DAY_SQL),
+    (lifecycle.snapshot_last_active, lifecycle.SNAPSHOT_LAST_ACTIVE_SQL),
+    (lifecycle.known_returns, lifecycle.KNOWN_RETURNS_BACKFILL_SQL),
+    (lifecycle.lost_returns, lifecycle.LOST_RETURNS_BUILD_SQL),
+    (lifecycle.return_timeline, lifecycle.RETURN_TIMELINE_BUILD_SQL),
+    (lifecycle.first_installs, lifecycle.FIRST_INSTALLS_SQL),
+    (lifecycle.install_revenue, lifecycle.INSTALL_REVENUE_SQL),
+    (lifecycle.qualified_returns, lifecycle.QUALIFIED_RETURNS_SQL),
+    (lifecycle.return_revenue, lifecycle.RETURN_REVENUE_SQL),
+    (lifecycle.install_overlap_minus, lifecycle.INSTALL_OVERLAP_MINUS_SQL),
+    (lifecycle.acquisition_ledger, lifecycle.ACQUISITION_LEDGER_SQL),
+    (lifecycle.cohort_mart, lifecycle.COHORT_MART_BUILD_SQL),
+    (lifecycle.install_cohort_mart, lifecycle.INSTALL_COHORT_MART_SQL),
+    (coverage.coverage_matrix, coverage.COVERAGE_MATRIX_SQL),
+    (coverage.missing_slices, coverage.MISSING_SLICES_SQL),
+    (audits.identity_fanout_audit, audits.IDENTITY_FANOUT_AUDIT_SQL),
+    (audits.duplicate_install_audit, audits.DUPLICATE_INSTALL_AUDIT_SQL),
+    (audits.unknown_partner_audit, audits.UNKNOWN_PARTNER_AUDIT_SQL),
+    (audits.unmatched_purchases, audits.UNMATCHED_PURCHASES_SQL),
+    (audits.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
+    (audits.feed_overlap_audit, audits.FEED_OVERLAP_AUDIT_SQL),
+    (audits.snapshot_gap_audit, audits.SNAPSHOT_GAP_AUDIT_SQL),
+    (audits.unmapped_dimension_values, audits.UNMAPPED_DIMENSION_VALUES_SQL),
+    (activity.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
+    (activity.lifecycle_state_as_of, activity.LIFECYCLE_STATE_AS_OF_SQL),
+    (activity.cohort_retention_matrix, activity.COHORT_RETENTION_MATRIX_SQL),
+    (timeline_reports.dormancy_distribution, timeline_reports.DORMANCY_DISTRIBUTION_SQL),
+    (timeline_reports.return_counts_by_kind, timeline_reports.RETURN_COUNTS_BY_KIND_SQL),
+    (timeline_reports.reinstalls_per_user, timeline_reports.REINSTALLS_PER_USER_SQL),
+    (timeline_reports.inter_return_gaps, timeline_reports.INTER_RETURN_GAPS_SQL),
+    (revenue_reports.reactivation_payer_rate, revenue_reports.REACTIVATION_PAYER_RATE_SQL),
+    (revenue_reports.source_switch_matrix, revenue_reports.SOURCE_SWITCH_MATRIX_SQL),
+    (revenue_reports.refund_summary, revenue_reports.REFUND_SUMMARY_SQL),
+    (revenue_reports.top_payers, revenue_reports.TOP_PAYERS_SQL),
+    (revenue_reports.revenue_concentration, revenue_reports.REVENUE_CONCENTRATION_SQL),
+    (revenue_reports.top_sources_by_revenue, revenue_reports.TOP_SOURCES_BY_REVENUE_SQL),
+    (revenue_reports.revenue_by_source_month, revenue_reports.REVENUE_BY_SOURCE_MONTH_SQL),
+    (revenue_reports.ltv_curve, revenue_reports.LTV_CURVE_SQL),
+    (stored.purchase_dedup, stored.PURCHASE_DEDUP_SQL),
+    (stored.daily_revenue, revenue_reports.DAILY_REVENUE_SQL),
+    (stored.raw_feed_ingest, stored.RAW_FEED_INGEST_SQL),
+    (stored.reengagement_network_switch_rewrite, stored.REENGAGEMENT_NETWORK_SWITCH_REWRITE_SQL),
+    (stored.cohort_mart_build, lifecycle.COHORT_MART_BUILD_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def con(small):
+    return duck(small)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, small, con, job, sql):
+    assert diff(job(spark, small), con, sql) == ""
+
+
+STORED = [
+    (stored.known_returns_backfill, lifecycle.KNOWN_RETURNS_BACKFILL_SQL),
+    (stored.known_returns_switch_rewrite, stored.KNOWN_RETURNS_SWITCH_REWRITE_SQL),
+    (stored.lifecycle_refresh, lifecycle.COHORT_MART_BUILD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STORED, ids=[c[0].__name__ for c in STORED])
+def test_stored_table_matches_reference_sql(spark, small, con, job, sql):
+    assert diff(job(spark, small), con, sql) == ""

@@ -28,7 +28,7 @@ from winback.functions import collapse_long_tail
 from winback.operators import cohorts, revenue
 from winback.operators.dims import bounded_broadcast
 from winback.plans.stages import Stages
-from winback.plans.store import Warehouse
+from winback.plans.store import Warehouse, insert_overwriting_partitions
 from winback.schemas import COHORT_MART
 
 USER_SORT = ("app_short", "user_id")
@@ -82,7 +82,6 @@ def build(stages: Stages, warehouse: Warehouse) -> DataFrame:
 
 def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Apply a batch of newly received purchases; the result equals a full rebuild."""
-    spark = warehouse.spark
     warehouse.overwrite_partitions("mart_purchases", _received_day(batch), ["received_date"])
     purchases = warehouse.table("mart_purchases").drop("received_date")
     pairs = batch.where(F.col("player_id").isNotNull()).select("app_short", "player_id").distinct()
@@ -107,12 +106,7 @@ def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame) -> DataFrame
         .sortWithinPartitions(*USER_SORT)
         .checkpoint(eager=True)
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.select(*ledger_now.columns).write.insertInto(warehouse.name("acquisition_ledger"), overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    insert_overwriting_partitions(merged.select(*ledger_now.columns), warehouse.name("acquisition_ledger"))
 
     # Recompute only the cohorts of affected users, then swap in the whole mart at once.
     ledger = warehouse.table("acquisition_ledger").drop("user_id_bucket")

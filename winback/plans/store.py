@@ -85,12 +85,7 @@ class Warehouse:
         self.create_partitioned(table, df, partition_cols)
         columns = self.table(table).columns
         ordered = df.repartition(*partition_cols).select(*columns)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            ordered.write.insertInto(self.name(table), overwrite=True)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        insert_overwriting_partitions(ordered, self.name(table))
 
     def partitions(self, table: str, partition_cols: Sequence[str], types: Sequence[str]) -> DataFrame:
         """Partition values of a table, from the catalog (no data is read)."""
@@ -181,6 +176,22 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self.name(old)}")
 
 
+def insert_overwriting_partitions(df: DataFrame, table: str) -> None:
+    """Insert ``df`` into ``table``, replacing only the partitions that ``df`` holds.
+
+    The mode is set on the session that owns ``df``: streaming micro-batches
+    run on their own copy of the session.
+    """
+    session = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = session.conf.get(key)
+    session.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        session.conf.set(key, previous)
+
+
 def _sql_literal(v) -> str:
     if v is None:
         return "NULL"

@@ -17,7 +17,7 @@ from winback.config import DEFAULT, LifecycleConfig
 from winback.operators import timeline as tl
 from winback.plans import backfill as bf
 from winback.plans.stages import Stages
-from winback.plans.store import Warehouse
+from winback.plans.store import Warehouse, insert_overwriting_partitions
 from winback.schemas import COHORT_MART
 from winback.sources import Inputs
 
@@ -96,7 +96,6 @@ def upsert_timeline_day(warehouse: Warehouse, day_rows: DataFrame, day: dt.date,
     hash buckets holding those users are rewritten; running the same day
     again gives the same table.
     """
-    spark = warehouse.spark
     rows = day_rows.where(F.col("install_date") == F.lit(day)).select(*tl.RETURN_COLUMNS, "reinstall_type")
     warehouse.overwrite_partitions("return_events", rows, ["install_date"])
     n = warehouse.bucket_count("return_timeline")
@@ -119,14 +118,7 @@ def upsert_timeline_day(warehouse: Warehouse, day_rows: DataFrame, day: dt.date,
     )
     # Materialise the new buckets first: the table cannot be overwritten while the plan reads it.
     merged = merged.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.select(*warehouse.table("return_timeline").columns).write.insertInto(
-            warehouse.name("return_timeline"), overwrite=True
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    insert_overwriting_partitions(merged.select(*warehouse.table("return_timeline").columns), warehouse.name("return_timeline"))
     return stored(warehouse, "return_timeline", TIMELINE_COLUMNS)
 
 
