@@ -36,10 +36,9 @@ def known_returns_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lost_returns_build(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh of ``lost_returns`` against a freshly loaded ``known_returns``."""
+    """Full refresh of ``lost_returns``; the known returns it excludes are computed in the same plan."""
     wh = Warehouse.fresh(spark, "lost_returns")
-    known = load_known_returns(spark, root, wh)
-    return tables.build_lost_returns(Stages(Inputs(spark, root), DEFAULT, known=known), wh).select(*KNOWN_COLUMNS)
+    return tables.build_lost_returns(Stages(Inputs(spark, root), DEFAULT), wh).select(*KNOWN_COLUMNS)
 
 
 def known_returns_switch_rewrite(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +74,7 @@ REENGAGEMENT_NETWORK_SWITCH_REWRITE_SQL = switch_sql("SELECT * FROM reengagement
 def return_timeline_build(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of ``return_timeline``, clustered by user."""
     wh = Warehouse.fresh(spark, "timeline")
-    known = load_known_returns(spark, root, wh)
-    return tables.build_timeline(Stages(Inputs(spark, root), DEFAULT, known=known), wh)
+    return tables.build_timeline(Stages(Inputs(spark, root), DEFAULT), wh)
 
 
 def cohort_mart_build(spark: SparkSession, root: str) -> DataFrame:

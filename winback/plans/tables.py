@@ -53,10 +53,16 @@ def build_lost_returns(stages: Stages, warehouse: Warehouse) -> DataFrame:
     return warehouse.table("lost_returns")
 
 
-def build_timeline(stages: Stages, warehouse: Warehouse, buckets: int | None = None) -> DataFrame:
-    """Full refresh of ``return_timeline`` (clustered by user) and of the day-partitioned ``return_events`` it is built from."""
-    warehouse.replace("return_events", stages.tagged_returns, partition_by=["install_date"])
-    events = warehouse.table("return_events")
+def build_timeline(stages: Stages, warehouse: Warehouse, buckets: int | None = None, store_events: bool = False) -> DataFrame:
+    """Full refresh of ``return_timeline``, clustered by user.
+
+    With ``store_events`` the tagged rows it is built from are also kept in
+    the day-partitioned ``return_events`` table, which daily upserts need.
+    """
+    events = stages.tagged_returns
+    if store_events:
+        warehouse.replace("return_events", events, partition_by=["install_date"])
+        events = warehouse.table("return_events")
     timeline = tl.timeline_from_tagged(events, stages.config.as_of)
     warehouse.replace("return_timeline", timeline, cluster_by="user_id", sort_by=USER_SORT, buckets=buckets)
     return stored(warehouse, "return_timeline", TIMELINE_COLUMNS)
