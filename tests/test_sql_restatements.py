@@ -1,4 +1,4 @@
-"""Each job's DataFrame result equals its DuckDB reference statement, as a bag of rows."""
+"""Each job's DataFrame result equals the same rules restated in DuckDB SQL, as a bag of rows."""
 
 import pytest
 
@@ -59,7 +59,7 @@ def con(small):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small, con, job, sql):
+def test_job_matches_restated_sql(spark, small, con, job, sql):
     assert diff(job(spark, small), con, sql) == ""
 
 
@@ -71,5 +71,5 @@ STORED = [
 
 
 @pytest.mark.parametrize("job,sql", STORED, ids=[c[0].__name__ for c in STORED])
-def test_stored_table_matches_reference_sql(spark, small, con, job, sql):
+def test_stored_table_matches_restated_sql(spark, small, con, job, sql):
     assert diff(job(spark, small), con, sql) == ""

@@ -1,4 +1,4 @@
-"""Reusable DuckDB SQL fragments for the reference statements beside each job.
+"""Reusable DuckDB SQL fragments for the restated SQL beside each job.
 
 The statements restate each job's rules in plain SQL over the input tables,
 independently of the DataFrame code, and tests compare the two.
