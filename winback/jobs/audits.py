@@ -214,11 +214,6 @@ GROUP BY 1, 2, 3 HAVING count(DISTINCT feed) >= 2
 GAP_AUDIT_START, GAP_AUDIT_END = date(2021, 1, 1), date(2023, 10, 31)
 
 
-def calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive."""
-    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
-
-
 def snapshot_gap_audit(spark: SparkSession, root: str) -> DataFrame:
     """(app, day) cells with no snapshot stamped at that day's midnight."""
     i = Inputs(spark, root)
@@ -230,8 +225,10 @@ def snapshot_gap_audit(spark: SparkSession, root: str) -> DataFrame:
         .select("project_id", F.date_from_unix_date((F.col("hour") / SECONDS_PER_DAY).cast("int")).alias("day"))
         .distinct()
     )
-    # The grid is apps x days of the audit range: bounded by the registry and the calendar.
-    grid = apps.crossJoin(calendar(spark, GAP_AUDIT_START, GAP_AUDIT_END))
+    # Each app row expands to the days of the audit range: bounded by the registry and the calendar.
+    grid = apps.select(
+        "app_short", "project_id", F.explode(F.sequence(F.lit(GAP_AUDIT_START), F.lit(GAP_AUDIT_END))).alias("day")
+    )
     return grid.join(present, ["project_id", "day"], "left_anti").select("app_short", "project_id", "day")
 
 

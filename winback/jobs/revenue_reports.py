@@ -227,8 +227,8 @@ def ltv_curve(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("app_short", month_start("install_datetime").alias("install_month"), F.greatest(offset, F.lit(0)).alias("day_offset"))
         .agg(F.sum("revenue").alias("_rev"))
     )
-    grid = sizes.select("app_short", "install_month", "installs").crossJoin(
-        spark.range(LTV_DAYS).select(F.col("id").cast("int").alias("day_offset"))
+    grid = sizes.select(
+        "app_short", "install_month", "installs", F.explode(F.sequence(F.lit(0), F.lit(LTV_DAYS - 1))).alias("day_offset")
     )
     w = Window.partitionBy("app_short", "install_month").orderBy("day_offset").rowsBetween(Window.unboundedPreceding, 0)
     return (

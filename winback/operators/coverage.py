@@ -26,8 +26,8 @@ def coverage_matrix(slices: DataFrame, apps: Sequence[str]) -> DataFrame:
 
 def slice_grid(spark: SparkSession, apps: Sequence[str], start: date, end: date) -> DataFrame:
     """Every (app, day) pair of a request (apps x calendar days), built on Spark."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("install_date"))
-    return spark.createDataFrame([(a,) for a in apps], "app_short string").crossJoin(days)
+    apps_df = spark.createDataFrame([(a,) for a in apps], "app_short string")
+    return apps_df.select("app_short", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("install_date"))
 
 
 def missing_slices(slices: DataFrame, grid: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.operators.coverage import slice_grid
@@ -98,7 +98,6 @@ def backfill(
 def _load_unit(
     inputs: Inputs, warehouse: Warehouse, apps: Sequence[str], lo: dt.date, hi: dt.date, unit: DataFrame, run_id: str
 ) -> None:
-    spark = inputs.spark
     unit = unit.checkpoint(eager=True)
     # The unit's slice list is bounded by apps x days of one unit.
     wanted = bounded_broadcast(unit)
@@ -138,12 +137,18 @@ def repair_gaps(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     so a day absent for every app is not seen.  The missing-cell list is
     materialised before anything is written; only those slices are written.
     """
-    spark = inputs.spark
     present = warehouse.partitions(TABLE, SLICE, SLICE_TYPES)
-    apps = present.select("app_short").distinct()
     days = present.select("install_date").distinct()
-    # The grid is bounded by apps x days of the table's own partitions.
-    missing = apps.crossJoin(days).join(present, SLICE, "left_anti").checkpoint(eager=True)
+    # Each app present expands to the calendar between the first and last day present, kept
+    # where some app has that day: apps x days of the table's own partitions.
+    everywhere = Window.partitionBy()
+    span = present.groupBy("app_short").agg(F.min("install_date").alias("lo"), F.max("install_date").alias("hi"))
+    grid = (
+        span.select("app_short", F.min("lo").over(everywhere).alias("lo"), F.max("hi").over(everywhere).alias("hi"))
+        .select("app_short", F.explode(F.sequence("lo", "hi")).alias("install_date"))
+        .join(days, "install_date", "left_semi")
+    )
+    missing = grid.join(present, SLICE, "left_anti").checkpoint(eager=True)
     wanted = bounded_broadcast(missing)
     app_list = [r["app_short"] for r in missing.select("app_short").distinct().collect()]
     bounds = missing.agg(F.min("install_date").alias("lo"), F.max("install_date").alias("hi")).first()

@@ -2,8 +2,10 @@
 
 ``Stages`` composes the operators with a ``LifecycleConfig``: each property
 is one stage's result, built once per object and shared by later stages, so
-one query plan covers raw feeds through the cohort mart.  Nothing here reads
-rows on the driver.
+one query plan covers raw feeds through the cohort mart.  Results that
+several later steps read (known returns, the timeline, qualified returns and
+return revenue) are materialised once into the shared folder, so their
+upstream plans run once.  Nothing here reads rows on the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from winback.config import DEFAULT, LifecycleConfig
 from winback.operators import cohorts, returns, revenue, timeline
+from winback.plans.store import materialize
 from winback.sources import Inputs
 
 
@@ -58,7 +61,7 @@ class Stages:
         if self._known is not None:
             return self._known
         c, i = self.config, self.inputs
-        return returns.known_returns_from_feeds(
+        return materialize(returns.known_returns_from_feeds(
             i.paid_reinstalls,
             i.organic_reinstalls,
             i.retargeting_conversions,
@@ -67,7 +70,7 @@ class Stages:
             c.backfill_apps,
             c.backfill_start,
             c.backfill_end,
-        )
+        ))
 
     @cached_property
     def lost_returns(self) -> DataFrame:
@@ -89,7 +92,7 @@ class Stages:
     def return_timeline(self) -> DataFrame:
         if self._timeline is not None:
             return self._timeline
-        return timeline.timeline_from_tagged(self.tagged_returns, self.config.as_of)
+        return materialize(timeline.timeline_from_tagged(self.tagged_returns, self.config.as_of))
 
     # Revenue -----------------------------------------------------------------
 
@@ -110,11 +113,11 @@ class Stages:
 
     @cached_property
     def qualified_returns(self) -> DataFrame:
-        return self.qualified_returns_from(self.return_timeline)
+        return materialize(self.qualified_returns_from(self.return_timeline))
 
     @cached_property
     def return_revenue(self) -> DataFrame:
-        return revenue.return_revenue(self.qualified_returns, self.purchases, self.config.horizons)
+        return materialize(revenue.return_revenue(self.qualified_returns, self.purchases, self.config.horizons))
 
     @cached_property
     def install_overlap(self) -> DataFrame:

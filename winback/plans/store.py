@@ -31,6 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and cut its lineage (a reliable checkpoint).
+
+    Used for results that later steps read several times, so their whole
+    upstream plan is not recomputed for each reader.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_folder(df.sparkSession)}/winback-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def _token() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -133,8 +133,8 @@ def build_cohort_mart(stages: Stages, warehouse: Warehouse) -> DataFrame:
     from winback.operators import cohorts, revenue
 
     c = stages.config
-    # Return revenue feeds both ledger halves; a reliable checkpoint computes it once.
-    returns = stages.return_revenue.checkpoint(eager=True)
+    # Return revenue feeds both ledger halves; the stage is materialised once.
+    returns = stages.return_revenue
     overlap = revenue.install_overlap(stages.install_revenue, returns, c.minus_horizons)
     ledger_rows = revenue.acquisition_ledger(overlap, returns, c.horizons, c.minus_horizons)
     warehouse.replace("acquisition_ledger", ledger_rows, cluster_by="user_id", sort_by=USER_SORT)
