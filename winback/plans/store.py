@@ -43,6 +43,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Writer tasks per core for partitioned writes; each task writes its hash share of the partitions.
+WRITERS_PER_CORE = 8
+
+
 def _token() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -96,9 +100,19 @@ class Warehouse:
         """
         self.create_partitioned(table, df, partition_cols)
         columns = self.table(table).columns
-        ordered = df.repartition(*partition_cols).select(*columns)
+        ordered = df.repartition(self.writer_tasks(), *partition_cols).select(*columns)
         insert_overwriting_partitions(ordered, self.name(table))
 
+    def writer_tasks(self) -> int:
+        """Tasks writing a partitioned table: several per core.
+
+        The count is explicit so adaptive execution cannot merge a small
+        shuffle into one task that would then write every partition file
+        serially.
+        """
+        cores = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return cores * WRITERS_PER_CORE
+
     def partitions(self, table: str, partition_cols: Sequence[str], types: Sequence[str]) -> DataFrame:
         """Partition values of a table, from the catalog (no data is read)."""
         parts = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}")
@@ -158,7 +172,16 @@ class Warehouse:
         if cluster_by is not None:
             writer = self.clustered(df, cluster_by, sort_by, n).write.partitionBy(f"{cluster_by}_bucket")
         elif partition_by:
-            writer = df.repartition(*partition_by).write.partitionBy(*partition_by)
+            # Declare the empty partitioned table, then insert: partitions are registered as they
+            # are written instead of by listing every partition folder afterwards.
+            df.limit(0).write.partitionBy(*partition_by).option("path", self.new_location(table)).saveAsTable(
+                self.name(staging)
+            )
+            columns = self.table(staging).columns
+            ordered = df.repartition(self.writer_tasks(), *partition_by).select(*columns)
+            insert_overwriting_partitions(ordered, self.name(staging))
+            self.swap(table, staging)
+            return
         writer.option("path", self.new_location(table)).saveAsTable(self.name(staging))
         if cluster_by is not None:
             self.spark.sql(

@@ -154,9 +154,11 @@ def refresh(inputs: Inputs, warehouse: Warehouse, config: LifecycleConfig = DEFA
     from winback.jobs.audits import require_conforming_inputs
 
     require_conforming_inputs(inputs.spark, inputs.root)
+    # Known returns are materialised once; later stages read that copy rather than re-listing
+    # one folder per (app, day) slice of the stored table.
     known_rows = Stages(inputs, config).known_returns
     warehouse.replace(bf.TABLE, known_rows.select(*bf.COLUMNS), partition_by=bf.SLICE)
-    known = warehouse.table(bf.TABLE).select(*tl.RETURN_COLUMNS)
+    known = known_rows.select(*tl.RETURN_COLUMNS)
     stages = Stages(inputs, config, known=known)
     build_lost_returns(stages, warehouse)
     lost = warehouse.table("lost_returns")
