@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from winback.operators.identity import connected_components
+from winback.operators.identity import identity_groups
 from winback.operators.ranking import rank_within_groups, top_k_per_group
 from winback.operators.sketches import frequent_items
 
@@ -92,5 +92,13 @@ def test_identity_components_match_union_find(spark):
     edges = [(f"u{i:02d}", f"p{i:02d}") for i in range(30)] + [(f"u{i + 1:02d}", f"p{i:02d}") for i in range(29)]
     edges += [("x1", "q1"), ("x2", "q1")]
     df = spark.createDataFrame(edges, "user_id string, player_id string")
-    got = {(r.kind, r.node): (r.component, r.size) for r in connected_components(df).collect()}
+    got = {(r.kind, r.node): (r.component, r.size) for r in identity_groups(df).collect()}
     assert got == _union_find(edges)
+
+
+def test_identity_chain_of_thousands_is_one_component(spark):
+    edges = [(f"u{i:04d}", f"p{i - i % 2:04d}") for i in range(3000)] + [(f"u{i:04d}", f"p{i:04d}x") for i in range(1, 3000, 2)]
+    edges += [(f"u{i + 1:04d}", f"p{i:04d}x") for i in range(1, 2999, 2)]
+    df = spark.createDataFrame(edges, "user_id string, player_id string")
+    got = {(r.kind, r.node): (r.component, r.size) for r in identity_groups(df).collect()}
+    assert got == _union_find(edges) and len({c for c, _ in got.values()}) == 1

@@ -13,7 +13,6 @@ from winback.functions import month_start
 from winback.functions.columns import SECONDS_PER_DAY
 from winback.jobs.lifecycle import LEDGER_CTE, STREAM_EVENT_CTE, stages
 from winback.jobs.sqlparts import in_list, parse_sql
-from winback.operators.dims import bounded_broadcast
 from winback.operators.purchases import dedup_purchases
 from winback.operators.returns import with_parsed_times
 from winback.schemas import INPUTS
@@ -65,7 +64,7 @@ GROUP BY app_short, user_id HAVING sum(copies) >= 2
 def unknown_partner_audit(spark: SparkSession, root: str) -> DataFrame:
     """Install records whose partner is NULL or unknown, per app and install month."""
     i = Inputs(spark, root)
-    known = bounded_broadcast(i.partners.select("partner_id").distinct().withColumn("_known", F.lit(True)))
+    known = i.partners.select("partner_id").distinct().withColumn("_known", F.lit(True))
     unknown = F.col("_known").isNull()
     return (
         i.users.join(known, "partner_id", "left")

@@ -148,7 +148,8 @@ def lapse_panel(spark: SparkSession, root: str) -> DataFrame:
     users = monthly.groupBy("app_short", "user_id").agg(F.min("month").alias("first_month"))
     last_month = F.lit(as_of.replace(day=1))
     # One row per user and month from the month after first activity to the as-of month: bounded by the calendar.
-    grid = users.select(
+    # Users first seen in the as-of month or later have none.
+    grid = users.where(F.col("first_month") < last_month).select(
         "app_short", "user_id",
         F.explode(F.sequence(F.add_months("first_month", 1), last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )

@@ -12,7 +12,7 @@ from winback.config import DEFAULT
 from winback.jobs.lifecycle import KNOWN_RETURNS_CTE
 from winback.jobs.sqlparts import parse_sql
 from winback.jobs.revenue_reports import daily_revenue_frame
-from winback.operators.identity import connected_components, identity_edges
+from winback.operators.identity import identity_edges, identity_groups
 from winback.plans import backfill as bf
 from winback.plans import ingest, tables
 from winback.plans.stages import Stages
@@ -140,6 +140,6 @@ def identity_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected user/player identities; writes the node-to-component table and returns it."""
     i = Inputs(spark, root)
     wh = Warehouse.fresh(spark, "identity")
-    wh.replace("identity_components", connected_components(identity_edges(i.users, i.user_ids)))
+    wh.replace("identity_components", identity_groups(identity_edges(i.users, i.user_ids)))
     return wh.table("identity_components")
 

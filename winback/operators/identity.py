@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winback.operators.components import connected_components, with_roots
+
 
 def identity_edges(*links: DataFrame) -> DataFrame:
     """Distinct (user_id, player_id) links with both ids present."""
@@ -15,36 +17,18 @@ def identity_edges(*links: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the smallest user id of its component.
+def identity_groups(edges: DataFrame) -> DataFrame:
+    """Label every user and player with the smallest user id of its component.
 
-    Min-label propagation over the bipartite graph: each round, a player
-    takes the smallest label of its users and a user the smallest label of
-    its players.  Each round is two aggregations with partial aggregation
-    (a player linked to many users is combined map-side); the labels are
-    checkpointed every round so the lineage stays short, and the loop stops
-    when no label changes, whatever the chain length.  Returns
-    (kind, node, component, size).
+    Chains of shared ids may have any length.  Returns (kind, node, component, size).
     """
-    edges = edges.checkpoint(eager=True)
-    users = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        players = edges.join(users, "user_id").groupBy("player_id").agg(F.min("label").alias("label"))
-        pulled = edges.join(players, "player_id").groupBy("user_id").agg(F.min("label").alias("pulled"))
-        updated = (
-            users.join(pulled, "user_id", "left")
-            .select("user_id", F.least("label", F.coalesce("pulled", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.join(users.withColumnRenamed("label", "old"), "user_id").where(F.col("label") != F.col("old"))
-        users = updated
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("identity components did not converge")
-    players = edges.join(users, "user_id").groupBy("player_id").agg(F.min("label").alias("label"))
-    nodes = users.select(F.lit("user").alias("kind"), F.col("user_id").alias("node"), F.col("label").alias("component")).unionByName(
-        players.select(F.lit("player").alias("kind"), F.col("player_id").alias("node"), F.col("label").alias("component"))
+    # Users sort before players, so the smallest node of a component is a user.
+    tagged = edges.select(F.concat(F.lit("1"), "user_id").alias("user"), F.concat(F.lit("2"), "player_id").alias("player"))
+    labels = with_roots(connected_components(tagged, "user", "player"))
+    nodes = labels.select(
+        F.when(F.col("node").startswith("1"), "user").otherwise("player").alias("kind"),
+        F.substr("node", F.lit(2)).alias("node"),
+        F.substr("component", F.lit(2)).alias("component"),
     )
     sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return nodes.join(sizes, "component").select("kind", "node", "component", "size")

@@ -15,7 +15,6 @@ from winback.functions import (
     parse_time_text,
 )
 from winback.functions.columns import SECONDS_PER_DAY
-from winback.operators.dims import bounded_broadcast
 
 STREAM_COLUMNS = ["app_short", "customer_user_id", "country_code", "media_source", "install_time", "type"]
 
@@ -114,7 +113,7 @@ def snapshot_last_active(snapshots: DataFrame, registry: DataFrame, start: date,
     """
     lo = (start - date(1970, 1, 1)).days * SECONDS_PER_DAY
     hi = (end - date(1970, 1, 1)).days * SECONDS_PER_DAY
-    apps = bounded_broadcast(registry.select("project_id", "app_short"))
+    apps = registry.select("project_id", "app_short")
     return (
         snapshots.where(F.col("hour").between(lo, hi) & (F.col("hour") % SECONDS_PER_DAY == 0))
         .join(apps, "project_id")

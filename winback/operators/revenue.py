@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.functions import asc_last, day_diff, dormancy_bucket, relabel
-from winback.operators.dims import bounded_broadcast
 
 
 def horizon_labels(horizons: Sequence[int]) -> list[str]:
@@ -40,7 +39,7 @@ def purchase_days(purchases: DataFrame) -> DataFrame:
 
 def partner_installs(users: DataFrame, partners: DataFrame, apps: Sequence[str]) -> DataFrame:
     """Install records of ``apps`` whose partner is known, with the partner's media source."""
-    dim = bounded_broadcast(partners.select("partner_id", "media_source"))
+    dim = partners.select("partner_id", "media_source")
     return users.where(F.col("app_short").isin(list(apps))).join(dim, "partner_id")
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.operators.coverage import slice_grid
-from winback.operators.dims import bounded_broadcast
 from winback.operators.returns import known_returns_from_feeds
 from winback.plans.store import Warehouse
 from winback.sources import Inputs
@@ -100,7 +99,7 @@ def _load_unit(
 ) -> None:
     unit = unit.checkpoint(eager=True)
     # The unit's slice list is bounded by apps x days of one unit.
-    wanted = bounded_broadcast(unit)
+    wanted = unit
     rows = known_returns_from_feeds(
         inputs.paid_reinstalls,
         inputs.organic_reinstalls,
@@ -149,7 +148,7 @@ def repair_gaps(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         .join(days, "install_date", "left_semi")
     )
     missing = grid.join(present, SLICE, "left_anti").checkpoint(eager=True)
-    wanted = bounded_broadcast(missing)
+    wanted = missing
     app_list = [r["app_short"] for r in missing.select("app_short").distinct().collect()]
     bounds = missing.agg(F.min("install_date").alias("lo"), F.max("install_date").alias("hi")).first()
     if not app_list:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from winback.functions import collapse_long_tail
 from winback.operators import cohorts, revenue
-from winback.operators.dims import bounded_broadcast
 from winback.plans.stages import Stages
 from winback.plans.store import Warehouse, insert_overwriting_partitions
 from winback.schemas import COHORT_MART
@@ -81,8 +80,17 @@ def build(stages: Stages, warehouse: Warehouse) -> DataFrame:
 
 
 def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Apply a batch of newly received purchases; the result equals a full rebuild."""
-    warehouse.overwrite_partitions("mart_purchases", _received_day(batch), ["received_date"])
+    """Apply a batch of newly received purchases; the result equals a full rebuild.
+
+    Batches may share a received day: purchases stored before stay, and a batch
+    that comes again replaces its own rows.
+    """
+    received = _received_day(batch)
+    same_days = warehouse.table("mart_purchases").join(received.select("received_date").distinct(), "received_date", "left_semi")
+    earlier = same_days.join(received.select("purchase_id"), "purchase_id", "left_anti")
+    # Computed before the days are written: a table cannot be overwritten while it is read.
+    days = received.unionByName(earlier.select(*received.columns)).checkpoint(eager=True)
+    warehouse.overwrite_partitions("mart_purchases", days, ["received_date"])
     purchases = warehouse.table("mart_purchases").drop("received_date")
     pairs = batch.where(F.col("player_id").isNotNull()).select("app_short", "player_id").distinct()
     affected = (
@@ -112,7 +120,7 @@ def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame) -> DataFrame
     ledger = warehouse.table("acquisition_ledger").drop("user_id_bucket")
     touched_ledger = ledger.join(affected, USER, "left_semi")
     keys = _mart(stages, touched_ledger).select(*[F.col(d).alias(f"k_{d}") for d in cohorts.DIMENSIONS]).distinct()
-    keys = bounded_broadcast(keys.checkpoint(eager=True))
+    keys = keys.checkpoint(eager=True)
     c = stages.config
     keyed = ledger.select(
         *columns,

@@ -97,16 +97,19 @@ def upsert_timeline_day(warehouse: Warehouse, day_rows: DataFrame, day: dt.date,
     """Merge one day of tagged returns into the stored timeline.
 
     The day's rows replace that day in ``return_events``; the timeline of
-    every user with a row that day is rebuilt from all of the user's events,
-    which resets the switch date of the user's previous last row.  Only the
+    every user with a row that day, before or now, is rebuilt from all of the
+    user's events, which resets the switch date of the user's previous last row.  Only the
     hash buckets holding those users are rewritten; running the same day
     again gives the same table.
     """
     rows = day_rows.where(F.col("install_date") == F.lit(day)).select(*tl.RETURN_COLUMNS, "reinstall_type")
+    # A corrected day may lack users that it had; their timelines change too.
+    replaced = warehouse.table("return_events").where(F.col("install_date") == F.lit(day))
+    users = rows.select("user_id", "app_short").unionByName(replaced.select("user_id", "app_short"))
+    affected = users.distinct().checkpoint(eager=True)
     warehouse.overwrite_partitions("return_events", rows, ["install_date"])
     n = warehouse.bucket_count("return_timeline")
     bucket = F.pmod(F.hash("user_id"), F.lit(n))
-    affected = rows.select("user_id", "app_short").distinct().checkpoint(eager=True)
     affected_buckets = affected.select(bucket.alias("user_id_bucket")).distinct()
     rebuilt = tl.timeline_from_tagged(
         warehouse.table("return_events").join(affected, ["user_id", "app_short"], "left_semi"), as_of

@@ -32,7 +32,6 @@ from winback.jobs.activity import DAILY_ACTIVE_USERS_SQL
 from winback.jobs.lifecycle import known_returns_sql
 from winback.jobs.revenue_reports import DAILY_REVENUE_SQL, daily_revenue_frame
 from winback.jobs.sqlparts import parse_sql
-from winback.operators.dims import bounded_broadcast
 from winback.operators.returns import first_per_day, known_returns, snapshot_last_active, unify_return_feeds
 from winback.plans.ingest import FEED_TABLES, typed_feed
 from winback.plans.store import Warehouse
@@ -103,7 +102,7 @@ def daily_revenue_stream(
         rows = batch.dropDuplicates(["purchase_id"]).withColumn("month", F.trunc(F.col("created").cast("date"), "month"))
         _write_batch(warehouse, "purchase_batches", rows, batch_id, ["month"])
         months = rows.where(F.col("month").isNotNull()).select("month").distinct().checkpoint(eager=True)
-        stored = warehouse.table("purchase_batches").join(bounded_broadcast(months), "month", "left_semi")
+        stored = warehouse.table("purchase_batches").join(months, "month", "left_semi")
         # daily_revenue_frame de-duplicates ids again, so copies from different batches count once.
         days = daily_revenue_frame(stored.drop("month", "batch_id")).withColumn("month", F.trunc("day", "month"))
         _replace_keys(warehouse, "daily_revenue_live", days, ["month"])
@@ -144,7 +143,7 @@ def return_counts_stream(
         _write_batch(warehouse, "valid_feed_batches", valid, batch_id, ["event_month"])
         _write_batch(warehouse, "feed_quarantine_live", rows.where(~F.col("valid")).drop("day", "event_month"), batch_id, [])
         months = valid.select("event_month").distinct().checkpoint(eager=True)
-        stored = warehouse.table("valid_feed_batches").join(bounded_broadcast(months), "event_month", "left_semi")
+        stored = warehouse.table("valid_feed_batches").join(months, "event_month", "left_semi")
         counts = stored.groupBy("feed", "app_short", "day", "event_month").agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_user_id").alias("users")
         )
@@ -205,12 +204,12 @@ def known_returns_stream(
         slices = candidates.select("app_short", "install_date", "month").distinct().checkpoint(eager=True)
         stored = (
             warehouse.table("return_candidates")
-            .join(bounded_broadcast(slices.select("month").distinct()), "month", "left_semi")
-            .join(bounded_broadcast(slices.drop("month")), ["app_short", "install_date"], "left_semi")
+            .join(slices.select("month").distinct(), "month", "left_semi")
+            .join(slices.drop("month"), ["app_short", "install_date"], "left_semi")
         )
         slices = slices.drop("month")
         firsts = first_per_day(stored.drop("install_date", "month", "batch_id"), per_app=True)
-        rows = known_returns(firsts, snaps.join(bounded_broadcast(slices.withColumnRenamed("install_date", "day")), ["app_short", "day"], "left_semi"))
+        rows = known_returns(firsts, snaps.join(slices.withColumnRenamed("install_date", "day"), ["app_short", "day"], "left_semi"))
         _replace_keys(
             warehouse,
             "known_returns",
@@ -255,7 +254,7 @@ def active_users_stream(
         stamp_ms = F.col("hour") * 1000
         rows = (
             batch.where(F.col("hour") % SECONDS_PER_DAY == 0)
-            .join(bounded_broadcast(registry), "project_id")
+            .join(registry, "project_id")
             .select(
                 "app_short",
                 F.date_from_unix_date((F.col("hour") / SECONDS_PER_DAY).cast("int")).alias("day"),
@@ -268,7 +267,7 @@ def active_users_stream(
         rows = rows.withColumn("month", F.trunc("day", "month"))
         _write_batch(warehouse, "active_user_batches", rows, batch_id, ["month"])
         months = rows.select("month").distinct().checkpoint(eager=True)
-        stored = warehouse.table("active_user_batches").join(bounded_broadcast(months), "month", "left_semi")
+        stored = warehouse.table("active_user_batches").join(months, "month", "left_semi")
         counts = stored.groupBy("app_short", "day", "month").agg(
             F.count_distinct("event_user").alias("active_users"),
             F.count_distinct(F.when(F.col("recent"), F.col("event_user"))).alias("recent_users"),
