@@ -37,7 +37,9 @@ _BYTES = _BITS // 8
 _SHORT = 200
 _SAMPLED = 0.3
 _RECOUNTS = 2
-_HUB_ROUNDS = 2
+_HUB_ROUNDS = 4
+# Row numbers, 8 bytes each, that may be sent to every executor.
+_BROADCAST_ROWS = 4_000_000
 
 _SETS = "row long, doc_id {id}, n_shingles long, set_key binary, shingles binary, spare array<int>"
 
@@ -149,18 +151,31 @@ def _shared(tokens: DataFrame) -> DataFrame:
     return tokens.join(repeated, "token").select("part", "token", "sets")
 
 
-def _linked_classes(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the classes that link with another."""
-    firsts = members.where("row = node and n_shingles > 0")
-    parts = firsts.select("node", "n_shingles", F.posexplode("spare").alias("k", "spare")).where("spare is not null")
-    parts = stored(parts.select((F.col("node") * 2 + F.col("k")).alias("part"), "node", "n_shingles", "spare"), "shingle-parts")
-
-    shared = stored(_shared(_tokens(sets)), "shared-shingles")
+def _recounted(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """``shared`` (part, token, sets) without the parts that cannot have a partner, and counted anew without them."""
     for _ in range(_RECOUNTS):
         open_parts = shared.groupBy("part").agg(F.count(F.lit(1)).alias("found")).join(parts, "part").where("found > spare").select("part")
         shared = stored(_shared(shared.drop("sets").join(open_parts, "part", "left_semi")), "shared-shingles")
+    return shared
+
 
-    blocks, active = _prefixes(shared, parts, sets, percent)
+def _linked_classes(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the classes that link with another."""
+    firsts = members.where("row = node and n_shingles > 0")
+    parts = firsts.select("node", F.posexplode("spare").alias("k", "spare")).where("spare is not null")
+    parts = stored(parts.select((F.col("node") * 2 + F.col("k")).alias("part"), "spare"), "shingle-parts")
+    shared = _recounted(stored(_shared(_tokens(sets)), "shared-shingles"), parts)
+
+    # What is left is compared again with all its shingles, under the orders of their own counts.
+    nodes = stored(shared.select(F.shiftright("part", 1).alias("row")).distinct(), "near-copy-nodes")
+    if nodes.count() <= _BROADCAST_ROWS:
+        nodes = F.broadcast(nodes)  # else all sets are moved to find the few that are left
+    left = sets.select("row", "n_shingles", "shingles").join(nodes, "row").withColumn("spare", F.array((F.col("n_shingles") - _may_differ_in(percent) - 1).cast("int"), F.lit(None)))
+    left = stored(left, "near-copy-candidates")
+    parts = left.select((F.col("row") * 2).alias("part"), F.col("row").alias("node"), "n_shingles", F.get("spare", F.lit(0)).alias("spare"))
+    shared = _recounted(stored(_shared(_tokens(left)), "shared-shingles"), parts)
+
+    blocks, active = _prefixes(shared, parts, left, percent)
     links = None
     labels = active.select("node", F.col("node").alias("component"))
     for turn in range(_HUB_ROUNDS + 1):
@@ -172,6 +187,10 @@ def _linked_classes(sets: DataFrame, members: DataFrame, percent: int) -> DataFr
     return joined
 
 
+def _may_differ_in(percent: int):
+    return F.col("n_shingles") - F.expr(f"(n_shingles * {percent} + 99) div 100")
+
+
 def _prefixes(shared: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Blocks (token, node, size, place) under one order, and the nodes in them with their sets and second prefix."""
     own = Window.partitionBy("part")
@@ -183,12 +202,11 @@ def _prefixes(shared: DataFrame, parts: DataFrame, sets: DataFrame, percent: int
         .withColumn("length", F.col("found") - F.col("spare"))
         .where("first <= length or second <= length")
     )
-    missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    ranked = stored(ranked.withColumn("place", F.greatest(F.lit(0), missing + F.col("first") - F.col("length"))), "shingle-prefixes")
+    ranked = stored(ranked.withColumn("place", _may_differ_in(percent) + F.col("first") - F.col("length")), "shingle-prefixes")
     blocks = ranked.where("first <= length").select("token", "node", F.col("n_shingles").alias("size"), "place")
     second = ranked.where("second <= length").groupBy("node").agg(F.collect_list("token").alias("second"))
     active = second.join(sets.select(F.col("row").alias("node"), "n_shingles", "shingles"), "node")
-    return blocks, stored(active, "near-copy-candidates")
+    return blocks, stored(active, "near-copy-sets")
 
 
 def _candidates(blocks: DataFrame, turn: int, through_hubs: bool, percent: int) -> DataFrame:
