@@ -107,7 +107,6 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Model:
     word = np.fromiter((vocabulary[w] for t in tokens for w in t), np.int64, firsts[-1])
     buckets, words = word_ngrams(b" ".join([b"", *vocabulary, b""]))
     doc = np.repeat(np.arange(len(y)), lengths)
-    balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
 
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     softmax, bias = rng.normal(0, 1, DIMENSIONS), 0.0
@@ -131,7 +130,7 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Model:
                 share[worst[inside] + k] = 1 / width[inside]
         scale = 10.0 if epoch < EPOCHS // 4 else 1.0
         logits = scale * np.bincount(doc, means * share) + bias
-        error = balance * (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) / len(y)
+        error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) / len(y)
         by_word = np.bincount(word, scale * error[doc] * share, len(counts)) / np.maximum(counts, 1)
         by_bucket = np.bincount(buckets, by_word[words], BUCKETS)
         steps = [by_bucket[:, None] * softmax, by_bucket @ embeddings, error.sum()]
@@ -146,14 +145,16 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Model:
 def training_sample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[list[str], list[int]]:
     """At most MAX_EXAMPLES labelled texts of either label, chosen by a keyed hash."""
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id").where(F.length("text").between(1, MAX_EXAMPLE_CHARS))
+    text = F.col("text").cast("string")
+    fit = docs.where(F.length(text).between(1, MAX_EXAMPLE_CHARS))
+    # Only ids are joined and sorted; the few texts are fetched by them afterwards.
+    ids = fit.select("doc_id").distinct().join(known, "doc_id")
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    texts, marks = [], []
-    for label in (0, 1):
-        for row in rows.where(F.col("toxic") == label).orderBy(draw, "doc_id").limit(MAX_EXAMPLES).collect():
-            texts.append(row.text)
-            marks.append(label)
-    return texts, marks
+    chosen = {r.doc_id: r.toxic for label in (0, 1) for r in ids.where(F.col("toxic") == label).orderBy(draw, "doc_id").limit(MAX_EXAMPLES).collect()}
+    wanted = docs.sparkSession.createDataFrame([(i,) for i in chosen], fit.select("doc_id").schema)
+    rows = fit.join(F.broadcast(wanted), "doc_id").groupBy("doc_id").agg(F.min(text).alias("text")).collect()
+    rows.sort(key=lambda r: r.doc_id)
+    return [r.text for r in rows], [chosen[r.doc_id] for r in rows]
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
