@@ -11,7 +11,7 @@ from winback.config import DEFAULT
 from winback.operators.coverage import missing_slices, slice_grid
 from winback.operators.returns import known_returns_from_feeds
 from winback.plans import backfill as bf
-from winback.plans.store import Warehouse
+from winback.plans.store import Warehouse, brief_shuffles
 from winback.sources import Inputs
 
 START, END = dt.date(2021, 1, 1), dt.date(2021, 12, 31)
@@ -110,3 +110,12 @@ def test_failed_swap_keeps_old_table(spark):
     with pytest.raises(Exception):
         wh.replace("t", broken)
     assert sorted(r.id for r in wh.table("t").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_brief_shuffles_restores_the_setting(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    with pytest.raises(ValueError), brief_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+        raise ValueError
+    assert spark.conf.get(setting, None) == before

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winback.plans.store import materialize
+from winback.plans.store import brief_shuffles, materialize
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -49,4 +49,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _fingerprint(links: DataFrame) -> tuple:
     """Equal for equal sets of links; the loop ends when a round changes nothing."""
     total = F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
-    return tuple(links.agg(F.count(F.lit(1)), total).first())
+    with brief_shuffles(links.sparkSession):
+        return tuple(links.agg(F.count(F.lit(1)), total).first())

@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries planned and run inside delete their shuffle files as soon as they end.
+
+    By default the files stay until the driver happens to collect garbage, so a job of many steps
+    holds those of all its steps at once.  Meant for steps whose result is written out.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage (a reliable checkpoint).
 
@@ -40,7 +60,8 @@ def materialize(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_folder(df.sparkSession)}/winback-checkpoints")
-    return df.checkpoint(eager=True)
+    with brief_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
 
 
 # Writer tasks per core for partitioned writes; each task writes its hash share of the partitions.
