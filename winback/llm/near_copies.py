@@ -176,15 +176,22 @@ def _linked_classes(sets: DataFrame, members: DataFrame, percent: int) -> DataFr
     shared = _recounted(stored(_shared(_tokens(left)), "shared-shingles"), parts)
 
     blocks, active = _prefixes(shared, parts, left, percent)
-    links = None
     labels = active.select("node", F.col("node").alias("component"))
-    for turn in range(_HUB_ROUNDS + 1):
-        pairs = _candidates(blocks.join(labels, "node"), turn, turn < _HUB_ROUNDS, percent)
-        found = stored(_verified(pairs, active, percent), "near-copy-links")
-        links = found if links is None else links.unionByName(found)
-        joined = with_roots(connected_components(links, "a", "b"))
+    joined = labels.limit(0)
+    for turn in range(_HUB_ROUNDS):
+        found = stored(_verified(_candidates(blocks.join(labels, "node"), turn, True, percent), active, percent), "near-copy-links")
+        if found.isEmpty():
+            break
+        joined = _merged(joined, found)
         labels = active.select("node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return joined
+    found = stored(_verified(_candidates(blocks.join(labels, "node"), 0, False, percent), active, percent), "near-copy-links")
+    return joined if found.isEmpty() else _merged(joined, found)
+
+
+def _merged(joined: DataFrame, found: DataFrame) -> DataFrame:
+    """The components (node, component) after the links ``found`` (a, b) have joined some of them."""
+    links = found.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return with_roots(connected_components(links, "a", "b"))
 
 
 def _may_differ_in(percent: int):

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from winback.plans.store import shared_folder
+from winback.plans.store import brief_shuffles, shared_folder
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -16,5 +16,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     size of what follows.  Files stay until the shared folder is emptied.
     """
     path = f"{shared_folder(df.sparkSession)}/winback-llm/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
