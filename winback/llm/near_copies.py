@@ -199,7 +199,7 @@ def _may_differ_in(percent: int):
 
 
 def _prefixes(shared: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Blocks (token, node, size, place) under one order, and the nodes in them with their sets and second prefix."""
+    """Blocks (token, node, size, place, alone) under one order, and the nodes in them with their sets and second prefix."""
     own = Window.partitionBy("part")
     ranked = (
         shared.join(parts, "part")
@@ -210,7 +210,8 @@ def _prefixes(shared: DataFrame, parts: DataFrame, sets: DataFrame, percent: int
         .where("first <= length or second <= length")
     )
     ranked = stored(ranked.withColumn("place", _may_differ_in(percent) + F.col("first") - F.col("length")), "shingle-prefixes")
-    blocks = ranked.where("first <= length").select("token", "node", F.col("n_shingles").alias("size"), "place")
+    alone = ((_may_differ_in(percent) + 1 - F.col("length")) / F.col("n_shingles")).alias("alone")
+    blocks = ranked.where("first <= length").select("token", "node", F.col("n_shingles").alias("size"), "place", alone)
     second = ranked.where("second <= length").groupBy("node").agg(F.collect_list("token").alias("second"))
     active = second.join(sets.select(F.col("row").alias("node"), "n_shingles", "shingles"), "node")
     return blocks, stored(active, "near-copy-sets")
@@ -219,11 +220,14 @@ def _prefixes(shared: DataFrame, parts: DataFrame, sets: DataFrame, percent: int
 def _candidates(blocks: DataFrame, turn: int, through_hubs: bool, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of different components that share a block.
 
-    Each block has one hub.  With ``through_hubs`` members are paired with it alone.  Otherwise
+    Each block has one hub: first the text with the smallest share of shingles that no other text
+    has, as it is the closest to the rest of its group, and in later turns a random one.  With
+    ``through_hubs`` members are paired with it alone.  Otherwise
     all pairs across components are formed; as one of the two is then outside the hub's component,
     the members of a large group are not paired with each other.
     """
-    hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "size", "place", "component"))
+    closest = F.col("alone") if turn == 0 else F.lit(0.0)
+    hub = F.min(F.struct(closest.alias("closest"), F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "size", "place", "component"))
     hubs = blocks.groupBy("token").agg(hub.alias("hub"), F.min("component").alias("least"), F.max("component").alias("most"))
     hubs = hubs.where("least <> most").select("token", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in ("node", "size", "place", "component")])
     outside = blocks.join(hubs, "token").where("component <> other_component")
