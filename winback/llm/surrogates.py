@@ -30,8 +30,6 @@ PATTERNS = {
     "name": rf"(?<![{_WORD}])(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
-# A text without any of these characters or titles holds no entity.
-_HINT = rf"\d{{3}}|@|\d\.\d|[0-9a-fA-F]{{32}}|(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}|sk-|gh[pousr]_"
 
 # Given names by gender and script, and the letters that stand in for others of their kind.
 GIVEN_NAMES = {
@@ -158,7 +156,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     Rows may repeat and ids may be null; a null text stays null.
     """
     text = F.col("text").cast("string")
-    found = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
+    found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     marked = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole, found.alias("found")), "marked-documents")
     hit = F.coalesce(F.size("found") > 0, F.lit(False))
