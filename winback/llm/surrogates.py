@@ -3,7 +3,7 @@
 The same entity gets the same surrogate in every document, different entities get different ones,
 and neither can be told without the key.  Digits become digits and letters become letters of their
 script and case; separators stay.  Cards keep a valid check digit, addresses stay addresses, given
-names keep their gender.  Everything here is DataFrame functions.
+names keep their gender.  Letters of scripts without a list of their own become Latin ones.  Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from winback.llm.staging import stored
 
-_WORD = r"\p{L}\p{N}"
+_WORD = r"\p{L}\p{M}\p{N}"
 _MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|г-н|Г-н|господин|Господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Señorita|г-жа|Г-жа|госпожа|Госпожа"
 # One pattern for each kind of entity.  Possessive quantifiers keep them linear on long words.
@@ -27,7 +27,7 @@ PATTERNS = {
     "phone": r"(?<![\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\p{N})",
     "national_id": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
     "card": r"(?<![\p{N}])\d(?:[ -]?\d){12,18}(?!\p{N})",
-    "name": rf"(?<![{_WORD}])(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<![{_WORD}])(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}[\p{{L}}\p{{M}}]+(?: \p{{Lu}}[\p{{L}}\p{{M}}]+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
 
@@ -39,13 +39,22 @@ GIVEN_NAMES = {
     ("female", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Ирина Ксения Лариса Мария Нина Ольга Полина Софья Юлия",
 }
 _LETTERS = [
-    ("[0-9]", "0123456789"),
+    (r"\p{N}", "0123456789"),
     ("[aeiouyáàâäãåæéèêëíìîïóòôöõøœúùûüýÿ]", "aeiou"),
     (r"\p{IsLatin}", "bcdfghjklmnprstvwz"),
     ("[аеёиоуыэюя]", "аеиоу"),
     (r"\p{IsCyrillic}", "бвгдзклмнпрст"),
     ("[αεηιουωάέήίόύώ]", "αειου"),
     (r"\p{IsGreek}", "βγδζκλμνπρστ"),
+    (r"\p{IsHan}", "山川田中村林森木金水火土石高原野"),
+    (r"\p{IsHiragana}", "あいうえおかきくけこさしすせそたちつてと"),
+    (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソタチツテト"),
+    (r"\p{IsHangul}", "가나다라마바사아자차카타파하"),
+    (r"\p{IsArabic}", "بتجحدرزسصطعفقكلمنه"),
+    (r"\p{IsHebrew}", "אבגדהוזחטילמנסעפצקרשת"),
+    (r"\p{IsDevanagari}", "कखगघचजटडतदनपबमयरलवसह"),
+    (r"\p{IsThai}", "กขคงจชดตถทนบปพมยรลวสห"),
+    (r"[\p{L}\p{M}]", "bcdfghjklmnprstvwz"),
 ]
 
 
@@ -54,6 +63,11 @@ def _core(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, r"[^\p{L}\p{M}\p{N}]", ""))
 
 
+def _local_size(value: Column) -> Column:
+    """Letters and digits before the @ of an address."""
+    return F.length(_core(F.substring_index(value, "@", 1)))
+
+
 def _number(seed: Column, place) -> Column:
     """A keyed number below 2^31 for one place of an entity."""
     return F.conv(F.substring(F.sha2(F.concat_ws("|", seed, F.lit(place) if isinstance(place, int) else place), 256), 1, 7), 16, 10).cast("int")
@@ -64,7 +78,7 @@ def _pick(options: str, seed: Column, place) -> Column:
 
 
 def surrogate_core(kind: Column, core: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The letters and digits that replace ``core``; another attempt gives others."""
+    """The letters and digits that replace ``core``; another attempt gives others, out of more."""
     seed = F.concat_ws("|", F.lit(key), kind, core, attempt)
 
     def letter(c: Column, i: Column) -> Column:
@@ -74,17 +88,21 @@ def surrogate_core(kind: Column, core: Column, value: Column, attempt: Column, k
         return out.otherwise(c)
 
     # The country of a phone number or account and the last part of an address stay.
-    front = F.when(kind == "iban", 2).when((kind == "phone") & value.startswith("+"), 1).otherwise(0)
+    front = F.when(kind == "iban", 2).when((kind == "phone") & value.startswith("+") & (attempt < 3), 1).otherwise(0)
     back = F.when(kind == "email", F.length(_core(F.substring_index(value, ".", -1)))).otherwise(0)
     size = F.length(core)
     letters = F.array_join(F.transform(F.split(core, ""), lambda c, i: F.when((i < front) | (i >= size - back), c).otherwise(letter(c, i))), "")
 
+    def more(options: str) -> Column:
+        """One letter for each attempt after the first."""
+        return F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.when(i < attempt, _pick(options, seed, i + 100)).otherwise("")), "")
+
     def octet(part: Column, i: Column) -> Column:
-        low = F.element_at(F.array(F.lit(1), F.lit(10), F.lit(100)), F.length(part))
-        high = F.element_at(F.array(F.lit(9), F.lit(99), F.lit(255)), F.length(part))
+        low = F.when(attempt > 0, 0).otherwise(F.element_at(F.array(F.lit(1), F.lit(10), F.lit(100)), F.length(part)))
+        high = F.when(attempt > 0, 255).otherwise(F.element_at(F.array(F.lit(9), F.lit(99), F.lit(255)), F.length(part)))
         return (low + _number(seed, i) % (high - low + 1)).cast("string")
 
-    address = F.array_join(F.transform(F.split(value, r"\."), octet), "")
+    address = F.array_join(F.transform(F.split(value, r"\."), octet), ".")
     valid = lambda number: F.call_function("luhn_check", number)
     most = F.substring(letters, F.lit(1), size - 1)
     checked = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: valid(F.concat(most, d.cast("string"))) == valid(core))
@@ -93,22 +111,24 @@ def surrogate_core(kind: Column, core: Column, value: Column, attempt: Column, k
     def given(gender: str) -> Column:
         # Later attempts give double names, so there are enough for everybody.
         def name(script: str) -> Column:
-            names = F.array(*[F.lit(n.lower()) for n in GIVEN_NAMES[gender, script].split()])
+            names = F.filter(F.array(*[F.lit(n.lower()) for n in GIVEN_NAMES[gender, script].split()]), lambda n: n != core)
             return F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.get(names, _number(seed, i) % F.size(names))), "-")
 
         return F.when(core.rlike(r"^\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
 
     # The ending of a family name can tell the gender, so it stays.
-    family = F.concat(most, F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.when(i < attempt, _pick("aeiou", seed, i + 100)).otherwise("")), ""), F.substring(core, -1, 1))
-    family = F.when(core.rlike(r"^\p{IsLatin}"), family).otherwise(F.concat(most, F.substring(core, -1, 1)))
+    vowels = F.when(core.rlike(r"^\p{IsCyrillic}"), more("аеиоу")).when(core.rlike(r"^\p{IsGreek}"), more("αειου")).otherwise(more("aeiou"))
+    family = F.concat(most, vowels, F.substring(core, -1, 1))
     return (
-        F.when(kind == "ip", address).when(kind == "card", card).when(kind == "male", given("male")).when(kind == "female", given("female")).when(kind == "family", family).otherwise(letters)
+        F.when(kind == "ip", address).when(kind == "card", card).when(kind == "male", given("male")).when(kind == "female", given("female")).when(kind == "family", family)
+        .when(kind == "email", F.concat(more("bcdfghjklmnprstvwz"), letters)).otherwise(letters)
     )
 
 
 def _in_format(value: Column, core: Column, kind: Column) -> Column:
-    """``core`` with the separators and the case of ``value``."""
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
+    """``core`` with the separators and the case of ``value``; what it has more than ``value`` comes first."""
+    longer = F.greatest(F.lit(0), F.length(core) - F.length(F.regexp_replace(value, r"[^\p{L}\p{M}\p{N}]", "")))
+    start = F.struct(F.substring(core, F.lit(1), longer).alias("text"), (longer + 1).alias("at"))
 
     def step(done: Column, c: Column) -> Column:
         taken = F.substring(core, done["at"], F.lit(1))
@@ -119,21 +139,26 @@ def _in_format(value: Column, core: Column, kind: Column) -> Column:
     formatted = F.aggregate(F.split(value, ""), start, step, lambda done: done["text"])
     # Names can change their length.
     name = F.when(value == F.upper(value), F.upper(core)).otherwise(F.array_join(F.transform(F.split(core, "-"), F.initcap), "-"))
-    return F.when(kind.isin("male", "female", "family"), name).otherwise(formatted)
+    return F.when(kind.isin("male", "female", "family"), name).when(kind == "ip", core).otherwise(formatted)
 
 
 def assigned_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, core, surrogate) for the distinct entities (kind, core, value), no two alike within a kind.
 
     Of entities that drew the same surrogate one keeps it, and the others draw again until all differ.
+    Entities that drew themselves, and addresses that drew their own local part, draw again too.
     """
-    known = entities.groupBy("kind", "core").agg(F.min("value").alias("value")).withColumn("attempt", F.lit(0))
+    # Of addresses with the same letters, the shortest local part has to change.
+    shortest = F.min(F.struct(_local_size(F.col("value")).alias("size"), "value"))["value"]
+    known = entities.groupBy("kind", "core").agg(shortest.alias("value")).withColumn("attempt", F.lit(0))
     for _ in count():
         drawn = surrogate_core(F.col("kind"), F.col("core"), F.col("value"), F.col("attempt"), key)
         known = stored(known.withColumn("surrogate", drawn), "surrogates")
         keepers = known.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "core")).alias("keeper"), F.count(F.lit(1)).alias("same"))
         lost = known.join(keepers.where("same > 1"), ["kind", "surrogate"]).where(F.col("keeper.core") != F.col("core"))
-        unchanged = known.where("core = surrogate and core rlike '^[a-z0-9]{4,}$'")
+        local = _local_size(F.col("value"))
+        same_local = (F.col("kind") == "email") & (local > 0) & (F.substring("surrogate", F.col("attempt") + 1, local) == F.substring("core", F.lit(1), local))
+        unchanged = known.where((F.col("core") == F.col("surrogate")) | same_local)
         again = lost.select("kind", "core").unionByName(unchanged.select("kind", "core")).distinct()
         if again.isEmpty():
             return known.select("kind", "core", "surrogate")
@@ -163,7 +188,9 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     entities = marked.where(hit).select("row", F.posexplode("found").alias("place", "entity"))
     parts = entities.select("row", "place", "entity", F.posexplode(_parts(F.col("entity"))).alias("part", "of"))
-    parts = stored(parts.select("row", "place", "entity", "part", "of.kind", "of.value", _core(F.col("of.value")).alias("core")), "entities")
+    # The dots of an IP address tell 1.11.1.1 from 11.1.1.1.
+    core = F.when(F.col("of.kind") == "ip", F.col("of.value")).otherwise(_core(F.col("of.value")))
+    parts = stored(parts.select("row", "place", "entity", "part", "of.kind", "of.value", core.alias("core")), "entities")
     replaced = parts.join(assigned_surrogates(parts, key), ["kind", "core"])
     written = replaced.select("row", "place", "part", "entity", "kind", _in_format(F.col("value"), F.col("surrogate"), F.col("kind")).alias("written"))
     # A document's entities come together here; they are at most as long as its text.
