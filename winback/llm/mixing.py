@@ -1,7 +1,7 @@
 """Mixing sources to target weights.
 
-The documents of each source are cut into blocks by a keyed hash.  A source's target fixes how many
-of its blocks the mix takes; a splitting tree then deals those quotas out to the output shards:
+The documents of each source are cut into blocks by a keyed hash; documents that are long for their
+source are blocks of their own.  A source's target fixes which of its blocks the mix takes; a splitting tree then deals those quotas out to the output shards:
 each node gives its left half a multivariate hypergeometric draw of the blocks it holds, so every
 shard gets a random sample without replacement and the totals stay exact.  Shards draw their blocks
 from a keyed permutation, each block once, and shuffle their documents locally.
@@ -12,14 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.llm.staging import stored
 
-# Blocks over all sources together; with one more for each source, this bounds the tables that the
-# driver plans with and that tasks get whole, whatever the size of the corpus.
+# Hashed blocks over all sources together, and also long documents, but for one block and LONG_SHARE
+# documents more for each source.  This bounds the tables that the driver plans with and that tasks
+# get whole, whatever the size of the corpus.
 MAX_BLOCKS = 50_000
+# A document is long if it holds more words than a block, or than this part of its source.
+LONG_SHARE = 1_000
 # Words that a block holds at least, if its source has as many.
 MIN_BLOCK_WORDS = 20_000
 
@@ -73,7 +77,8 @@ def mix(rows: DataFrame, weights: Sequence[float] = (3, 1, 2), epochs: float = 1
     all words.  Adds source_size, target (its source's words in the mix) and shards, an array with
     one shard number for each time the row is taken; it is empty for rows left out.  Rows without
     words count for nothing and are taken as often as the rest of their block.  The last block of
-    a source is taken in part, so the words taken stay below the target by less than a short document.
+    a source is taken in part, so the words taken stay below the target by less than a thousandth of
+    the source, unless it has too few short documents to fill what its long ones leave.
     The same input gives the same mix.  ``rows`` is read several times and should be a stored table.
 
     There is one weight for each source, so the sources are planned on the driver.
@@ -89,14 +94,17 @@ def mix(rows: DataFrame, weights: Sequence[float] = (3, 1, 2), epochs: float = 1
     block_words = max(MIN_BLOCK_WORDS, int(sizes.sum()) // MAX_BLOCKS)
     counts = np.maximum(1, sizes // block_words)
 
-    plan = [(r.source, i, int(n), int(s), float(t)) for i, (r, n, s, t) in enumerate(zip(sources, counts, sizes, targets))]
-    plan = spark.createDataFrame(plan, "planned_source string, source_no int, blocks int, source_size long, target double")
+    longest = np.minimum(block_words, sizes // LONG_SHARE)
+    plan = [(r.source, i, int(n), int(m), int(s), float(t)) for i, (r, n, m, s, t) in enumerate(zip(sources, counts, longest, sizes, targets))]
+    plan = spark.createDataFrame(plan, "planned_source string, source_no int, blocks int, longest long, source_size long, target double")
     same = F.col("source").cast("string").eqNullSafe(F.col("planned_source"))
-    blocked = rows.join(F.broadcast(plan), same).withColumn("block", F.pmod("draw", "blocks").cast("int"))
-    words = blocked.groupBy("source_no", "block").agg(F.sum("size").alias("words")).toPandas()
+    # Long documents have negative blocks.
+    alone = F.least("draw", F.bitwise_not("draw"))
+    blocked = rows.join(F.broadcast(plan), same).withColumn("block", F.when(F.col("size") > F.col("longest"), alone).otherwise(F.pmod("draw", "blocks")))
+    words = blocked.groupBy("source_no", "block").agg(F.sum("size").alias("words"), F.max("size").alias("longest")).toPandas()
 
     taken = _deal_blocks(words, sizes, targets, shards, seed)
-    schema = "source_no int, block int, shards array<int>, part_shard int, part_words double"
+    schema = "source_no int, block long, shards array<int>, part_shard int, part_words double"
     dealt = blocked.join(F.broadcast(spark.createDataFrame(taken, schema)), ["source_no", "block"])
 
     whole = dealt.where("part_shard is null")
@@ -123,21 +131,41 @@ def _fill(partial: DataFrame, turns: int = 3) -> DataFrame:
     return filled.withColumn("shards", F.when(F.col("took"), F.array_append("shards", F.col("part_shard"))).otherwise(F.col("shards")))
 
 
+def _long_taken(sizes: np.ndarray, left: float, total: float, rng: np.random.Generator) -> np.ndarray:
+    """Which documents of ``sizes``, longest first, to take for ``left`` of ``total`` words.
+
+    Each is taken at random in proportion, but never if it is too long for what is left, and always
+    if all that follows could not fill what is left.
+    """
+    taken = np.zeros(len(sizes), bool)
+    for k, (size, draw) in enumerate(zip(sizes, rng.random(len(sizes)))):
+        taken[k] = size <= left and (left > total - size or draw * total < left)
+        left -= size if taken[k] else 0
+        total -= size
+    return taken
+
+
 def _deal_blocks(words, sizes: np.ndarray, targets: np.ndarray, shards: int, seed: int) -> list[tuple]:
     """(source_no, block, shards, part_shard, part_words) for every block."""
     draws, rest = [], []
     for source, own in words.sort_values(["source_no", "block"]).groupby("source_no"):
         size, target = sizes[source], targets[source]
         passes = int(target // size) if size else 0
-        order = np.random.default_rng([seed, source]).permutation(len(own))
-        own = own.iloc[order]
+        rng = np.random.default_rng([seed, source])
         left = target - passes * size
-        ends = own.words.cumsum().to_numpy()
+        long = own[own.block < 0].sort_values(["words", "block"], ascending=[False, True])
+        long_taken = _long_taken(long.words.to_numpy(), left, size, rng)
+        left -= long.words[long_taken].sum()
+        short = own[own.block >= 0]
+        short = short.iloc[rng.permutation(len(short))]
+        ends = short.words.cumsum().to_numpy()
         full = int(np.searchsorted(ends, left, side="right")) if left > 0 else 0
-        blocks = own.block.to_numpy()
-        draws.append(np.concatenate([np.tile(blocks, passes), blocks[:full]]))
+        draws.append(np.concatenate([np.tile(own.block.to_numpy(), passes), long.block[long_taken], short.block[:full]]).astype(np.int64))
         part = left - (ends[full - 1] if full else 0)
-        rest.append((int(blocks[full]), float(part)) if full < len(blocks) and part > 0 else None)
+        # What stays open is shorter than the longest document of the block taken in part.
+        unused = pd.concat([short[full:], long[~long_taken]])
+        enough = unused[unused.words >= part].sort_values("longest", kind="stable")
+        rest.append((int(enough.block.iloc[0]), float(part)) if len(enough) and part > 0 else None)
     quotas = split_quotas(np.array([len(d) for d in draws], np.int64), shards, seed)
     out = []
     for source, (drawn, part) in enumerate(zip(draws, rest)):
