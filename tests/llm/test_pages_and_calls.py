@@ -30,6 +30,25 @@ def test_main_text_keeps_the_article_alone():
     assert [main_text.main_text(p) for p in (None, "", "<nav>x</nav>", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<div class="content has-sidebar">{}</div>', "<div class='no-sidebar'>{}</div>", '<form id="aspnetForm">{}</form>', '<div class="widget">{}</div>', '<span class="widget">{}</span>'],
+)
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_names_around_the_article_do_not_drop_it(wrapper, element):
+    text = "A long text, that counts. And more of it, too."
+    article = f"<{element}><h1>Title</h1><p>{text}</p><p>{text}</p></{element}>"
+    beside = '<div class="sidebar"><p>Beside, it.</p></div><div class="comments-area"><article><p>' + "What readers say, at length. " * 9 + "</p></article></div>"
+    assert main_text.main_text(f"<body>{wrapper.format(article + beside)}</body>") == f"Title\n{text}\n{text}"
+
+
+def test_an_article_may_consist_of_named_widgets():
+    text = "A long text, that counts. And more of it, too."
+    widget = '<div class="elementor-widget elementor-widget-{}">{}</div>'
+    page = widget.format("heading", "<h1>Title</h1>") + widget.format("text", f"<p>{text}</p>") * 3 + widget.format("menu", "<p>Home, sweet.</p>")
+    assert main_text.main_text(f"<body><div>{page}</div></body>").split("\n")[-3:] == [text] * 3
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls; they come out of order, and some are wrong on purpose.
     calls = [(1, 5, "b", "a", "f", '{"y": 2, "x":"s"}'), (1, 0, "a", None, "f", '{"x":1}'), (2, 0, "p", "q", "f", "nope"), (2, 1, "q", "p", "g", "{}")]

@@ -3,14 +3,15 @@
 Text blocks with the same root-to-leaf path of tags and classes are built alike, so they are judged
 together: how much text a path holds for each of its blocks, and how much punctuation.  Both are
 smoothed over neighbouring paths and fused; where a path stands out, its surroundings are the content.
-Regions that say what they are (menus, footers, adverts, forms, comments) never count.
+Regions that say what they are (menus, footers, adverts, forms, comments) do not count, unless they
+hold most of the page: "has-sidebar" can be the name of what stands beside a sidebar.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,12 +36,15 @@ _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i
 _ENDS = {t: {t} for t in ("p", "li", "tr", "option")} | {t: {"dt", "dd"} for t in ("dt", "dd")} | {t: {"td", "th"} for t in ("td", "th")}
 _CONTAINERS = set("ul ol dl table div section article main aside nav header footer body".split())
 # Elements, and words in classes, ids and roles, that mark what is not the article.
-_OTHER_TAGS = set("head nav footer aside form button select template dialog menu svg canvas object audio video".split())
+_OTHER_TAGS = set("head nav footer aside button select template dialog menu svg canvas object audio video".split())
 _OTHER_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
     "menu modal nav navbar navigation newsletter notice notices popup promo promotion related reply replies respond search share sharing sidebar "
     "skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names that begin with these words are never those of an article, however much text they hold.
+_READERS = set("comment comments disqus replies reply respond".split())
+_HOLDS_BLOCKS = re.compile(r"<(?:p|div|section|article|main|h[1-6])\b", re.I)
 
 
 @dataclass
@@ -48,12 +52,15 @@ class Block:
     path: tuple[str, ...]
     text: str
     linked: int
+    others: frozenset[str]  # names around it that mark what is not the article
+    around_article: frozenset[str]  # those of them outside its article or main element
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page outside regions that are not content, in order."""
+    """The blocks of a page outside elements that are never content, in order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, tag with its names, whether left out
+    # Tag, tag with its names, whether left out, and the last two fields of a block.
+    stack: list[tuple[str, str, bool, frozenset[str], frozenset[str]]] = []
     pieces: list[str] = []
     linked = links = 0
 
@@ -61,7 +68,7 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", html.unescape("".join(pieces))).strip()
         if text and not (stack and stack[-1][2]):
-            blocks.append(Block(tuple(s[1] for s in stack), text, linked))
+            blocks.append(Block(tuple(s[1] for s in stack), text, linked, *(stack[-1][3:] if stack else (frozenset(), frozenset()))))
         pieces.clear()
         linked = 0
 
@@ -84,8 +91,9 @@ def text_blocks(page: str) -> list[Block]:
             links = max(0, links + (-1 if closes else 1)) if name == "a" else links
             if name == "br":
                 pieces.append(" ")
-            elif not closes and _is_other(name, tag[3]) and not tag[3].endswith("/"):
-                at = _end_of(page, at, name)
+            elif not closes and _other_names(name, tag[3]) and not tag[3].endswith("/"):
+                end = _end_of(page, at, name)
+                at = at if _HOLDS_BLOCKS.search(page, at, end) else end
         else:
             end_block()
             links = 0
@@ -96,19 +104,54 @@ def text_blocks(page: str) -> list[Block]:
             elif name not in _VOID and not tag[3].endswith("/"):
                 _end_implied(stack, name)
                 names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(tag[3])))).lower()
-                out = bool(stack and stack[-1][2]) or _is_other(name, tag[3]) or name == "header" and not any(s[0] in ("article", "main") for s in stack)
-                stack.append((name, f"{name}.{names}" if names else name, out))
+                out = bool(stack and stack[-1][2]) or name in _OTHER_TAGS or name == "header" and not any(s[0] in ("article", "main") for s in stack)
+                others, around = stack[-1][3:] if stack else (frozenset(), frozenset())
+                around = others if name in ("article", "main") and not around else around
+                stack.append((name, f"{name}.{names}" if names else name, out, others | _other_names(name, tag[3]), around))
     end_block()
     return blocks
 
 
-def _is_other(tag: str, attributes: str) -> bool:
-    if tag in _OTHER_TAGS:
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    names = (a or b or c for a, b, c in _NAMES.findall(attributes))
-    return any(word in _OTHER_NAMES for name in names for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+def _is_other(name: str) -> bool:
+    return not _OTHER_NAMES.isdisjoint(name.split("-"))
+
+
+def _other_names(tag: str, attributes: str) -> frozenset[str]:
+    """The names of an element that mark what is not the article, as words joined by hyphens."""
+    if tag in ("html", "body", "article", "main"):
+        return frozenset()
+    names = {"in-form"} if tag == "form" else set()
+    if "=" in attributes:
+        for name in " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).split():
+            words = re.sub(r"[^a-z]+", "-", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()).strip("-")
+            names.update({words} if _is_other(words) else ())
+    return frozenset(names)
+
+
+def _outside_others(blocks: list[Block]) -> list[Block]:
+    """The blocks outside regions named as something else; names that hold most of the page say nothing."""
+
+    def prose(some: Iterable[Block]) -> int:
+        return sum(len(b.text) - b.linked for b in some)
+
+    first = {n: n.split("-")[0] for b in blocks for n in b.others}
+    readers = {n for n, word in first.items() if word in _READERS}
+    own = [b for b in blocks if readers.isdisjoint(b.others)]
+    # A name that begins with a listed word is likely to mean what it says.
+    unsure = [b for b in own if not any(first[n] in _OTHER_NAMES for n in b.others)]
+    wrappers = {n for n in first if n not in readers and 2 * prose(b for b in unsure if n in b.others) > prose(unsure)}
+    wrappers |= {n for n in first if n not in readers and 5 * prose(b for b in own if n in b.others) > 4 * prose(own)}
+    for around in {b.around_article for b in own if b.around_article}:
+        if 2 * prose(b for b in own if b.around_article == around) > prose(own):
+            wrappers |= around
+
+    def still_other(name: str) -> bool:
+        # Of "elementor-widget-menu" within "elementor-widget", only "menu" counts.
+        known = max((w for w in wrappers if f"{name}-".startswith(f"{w}-")), key=len, default="")
+        return name not in wrappers and (not known or _is_other(name[len(known) + 1 :]))
+
+    others = {n for n in first if still_other(n)}
+    return [b for b in blocks if others.isdisjoint(b.others)]
 
 
 def _end_of(page: str, at: int, name: str) -> int:
@@ -121,7 +164,7 @@ def _end_of(page: str, at: int, name: str) -> int:
     return at
 
 
-def _end_implied(stack: list[tuple[str, str, bool]], name: str) -> None:
+def _end_implied(stack: list[tuple], name: str) -> None:
     """Close the element that ``name`` ends, if no container stands between them."""
     ends = _ENDS.get(name, set()) | ({"p"} if name not in _VOID else set())
     for k in range(len(stack) - 1, -1, -1):
@@ -134,7 +177,7 @@ def _end_implied(stack: list[tuple[str, str, bool]], name: str) -> None:
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by newlines; empty for null, and for pages without any."""
-    blocks = text_blocks(page or "")
+    blocks = _outside_others(text_blocks(page or ""))
     if not blocks:
         return ""
     paths = {p: k for k, p in enumerate(dict.fromkeys(b.path for b in blocks))}
