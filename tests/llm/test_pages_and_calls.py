@@ -42,6 +42,16 @@ def test_names_around_the_article_do_not_drop_it(wrapper, element):
     assert main_text.main_text(f"<body>{wrapper.format(article + beside)}</body>") == f"Title\n{text}\n{text}"
 
 
+@pytest.mark.parametrize("section", ["section id=s{}", 'div class="part" id="s{}"'])
+@pytest.mark.parametrize("around", ["article", "div id=text"])
+def test_an_article_of_unequal_sections_stays_whole(section, around):
+    paragraph = lambda chars, marks: ("word " * (chars // 5 // marks)).strip() + ". "
+    texts = [(paragraph(n, m) * m).strip() for n, m in [(600, 8), (600, 8), (150, 2), (150, 2), (150, 2)]]
+    sections = "".join(f"<{section.format(i)}><h2 id=h{i}>Part {i}</h2><p>{t}</p></{section.split()[0]}>" for i, t in enumerate(texts))
+    page = f"<body><{around}><h1>Title</h1>{sections}</{around.split()[0]}><div id=right><ul><li><a>link one</a><li><a>link two</a></ul></div></body>"
+    assert main_text.main_text(page).split("\n") == ["Title", *(line for i, t in enumerate(texts) for line in (f"Part {i}", t))]
+
+
 def test_an_article_may_consist_of_named_widgets():
     text = "A long text, that counts. And more of it, too."
     widget = '<div class="elementor-widget elementor-widget-{}">{}</div>'

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ MAX_LINKED = 0.6
 
 _TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ID = re.compile(r"""\bid\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 # Elements whose content is not markup, elements without an end tag, and elements within a block.
@@ -50,6 +52,7 @@ _HOLDS_BLOCKS = re.compile(r"<(?:p|div|section|article|main|h[1-6])\b", re.I)
 @dataclass
 class Block:
     path: tuple[str, ...]
+    alike: tuple[str, ...]  # the path without what tells apart regions that are built alike
     text: str
     linked: int
     others: frozenset[str]  # names around it that mark what is not the article
@@ -59,16 +62,17 @@ class Block:
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page outside elements that are never content, in order."""
     blocks: list[Block] = []
-    # Tag, tag with its names, whether left out, and the last two fields of a block.
-    stack: list[tuple[str, str, bool, frozenset[str], frozenset[str]]] = []
+    # Tag, its parts of path and alike, whether left out, and the last two fields of a block.
+    stack: list[tuple[str, str, str, bool, frozenset[str], frozenset[str]]] = []
     pieces: list[str] = []
     linked = links = 0
 
     def end_block() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", html.unescape("".join(pieces))).strip()
-        if text and not (stack and stack[-1][2]):
-            blocks.append(Block(tuple(s[1] for s in stack), text, linked, *(stack[-1][3:] if stack else (frozenset(), frozenset()))))
+        if text and not (stack and stack[-1][3]):
+            around = stack[-1][4:] if stack else (frozenset(), frozenset())
+            blocks.append(Block(tuple(s[1] for s in stack), tuple(s[2] for s in stack), text, linked, *around))
         pieces.clear()
         linked = 0
 
@@ -103,15 +107,21 @@ def text_blocks(page: str) -> list[Block]:
                     del stack[len(open_tags) - 1 - open_tags[::-1].index(name) :]
             elif name not in _VOID and not tag[3].endswith("/"):
                 _end_implied(stack, name)
-                names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(tag[3])))).lower()
-                out = bool(stack and stack[-1][2]) or name in _OTHER_TAGS or name == "header" and not any(s[0] in ("article", "main") for s in stack)
-                others, around = stack[-1][3:] if stack else (frozenset(), frozenset())
+                names = _names(tag[3])
+                # Of a div without a class, only the id says what it is.
+                shared = _names(_ID.sub("", tag[3])) or (re.sub(r"\d+", "", names) if name == "div" else "")
+                out = bool(stack and stack[-1][3]) or name in _OTHER_TAGS or name == "header" and not any(s[0] in ("article", "main") for s in stack)
+                others, around = stack[-1][4:] if stack else (frozenset(), frozenset())
                 around = others if name in ("article", "main") and not around else around
-                stack.append((name, f"{name}.{names}" if names else name, out, others | _other_names(name, tag[3]), around))
+                stack.append((name, f"{name}.{names}", f"{name}.{shared}", out, others | _other_names(name, tag[3]), around))
     end_block()
     return blocks
 
 
+def _names(attributes: str) -> str:
+    return " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(attributes)))).lower() if "=" in attributes else ""
+
+
 def _is_other(name: str) -> bool:
     return not _OTHER_NAMES.isdisjoint(name.split("-"))
 
@@ -180,20 +190,34 @@ def main_text(page: str | None) -> str:
     blocks = _outside_others(text_blocks(page or ""))
     if not blocks:
         return ""
-    paths = {p: k for k, p in enumerate(dict.fromkeys(b.path for b in blocks))}
-    count, chars, marks, linked = np.zeros((4, len(paths)))
+    kinds = {a: k for k, a in enumerate(dict.fromkeys(b.alike for b in blocks))}
+    kind_of = {b.path: kinds[b.alike] for b in blocks}
+    count, chars, marks = np.zeros((3, len(kinds)))
+    length, linked = Counter(), Counter()
     for b in blocks:
-        k = paths[b.path]
+        k = kinds[b.alike]
         count[k] += 1
         chars[k] += len(b.text)
         marks[k] += len(_PUNCTUATION.findall(b.text))
-        linked[k] += b.linked
+        length[b.path] += len(b.text)
+        linked[b.path] += b.linked
     fused = _smooth(chars / count) * (1 + _smooth(marks / count))
-    plain = linked <= MAX_LINKED * chars
-    standing = plain & (fused >= MIN_SHARE * np.max(fused * plain, initial=0))
+    plain = {p for p in kind_of if linked[p] <= MAX_LINKED * length[p]}
+    best = max((fused[kind_of[p]] for p in plain), default=0)
+    standing = {p for p in plain if fused[kind_of[p]] >= MIN_SHARE * best}
     # Headings, lists and short paragraphs beside a path that stands out belong to the same article.
-    roots = {p[:-1] for p, k in paths.items() if standing[k]}
-    content = {p for p, k in paths.items() if standing[k] or plain[k] and any(p[: len(r)] == r for r in roots)}
+    roots = {p[:-1] for p in standing}
+    # So do the title, the introduction and other sections beside a section that stands out.
+    split = {r[:k] for r in roots for k in range(len(r)) if all(e.startswith("section.") for e in r[k:])}
+    alike = Counter((p[:-2], kind_of[p]) for p in standing if len(p) > 2 and not p[-3].startswith("body."))
+    split |= {parent for (parent, _), n in alike.items() if n > 1}
+
+    def belongs(path: tuple[str, ...]) -> bool:
+        if any(path[:k] in roots for k in range(len(path) + 1)):
+            return True
+        return any(path[:k] in split and (k >= len(path) - 1 or path[k].startswith(("section.", "header."))) for k in range(len(path)))
+
+    content = {p for p in plain if p in standing or belongs(p)}
     return "\n".join(b.text for b in blocks if b.path in content)
 
 
