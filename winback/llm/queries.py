@@ -11,12 +11,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm import benchmark_leaks, host_rules, main_text, mixing, near_copies, surrogates, token_counts, toxicity, warc
+from winback.llm import benchmark_leaks, host_rules, main_text, mixing, near_copies, phrases, quality, surrogates, token_counts, toxicity, warc
 from winback.llm.staging import stored
 from winback.plans.store import shared_folder
 
 # Toxic from this score on.
 TOXIC_SCORE = 0.3
+# Good from this score on.
+GOOD_SCORE = 0.7
+# Documents whose labels no model learns from: those with this remainder.
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,10 +68,9 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labelled ones."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    texts, labels = toxicity.training_sample(docs.where(~held_out), _table(spark, root, "labels"))
+    texts, labels = toxicity.training_sample(docs.where(f"not ({HELD_OUT})"), _table(spark, root, "labels"))
     scores = toxicity.scored(docs, toxicity.train(texts, labels))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +81,16 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of the item found."""
     return benchmark_leaks.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from good and unlabelled ones among three quarters of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    trusted, unlabelled = quality.training_sample(docs.where(f"not ({HELD_OUT})"), _table(spark, root, "labels"))
+    scores = quality.scored(docs, quality.train(trusted, unlabelled))
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_table(spark, root, "documents"))

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from winback.plans.store import brief_shuffles, shared_folder
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path of its own in the cluster's shared folder."""
+    return f"{shared_folder(spark)}/winback-llm/{label}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet into the cluster's shared folder and read it back.
 
     Cuts the lineage, so a lost executor costs no earlier step, and gives the planner the true
     size of what follows.  Files stay until the shared folder is emptied.
     """
-    path = f"{shared_folder(df.sparkSession)}/winback-llm/{label}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, label)
     with brief_shuffles(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
