@@ -93,7 +93,7 @@ def judged(rows: DataFrame) -> DataFrame:
 
     Its fields are base_failed, strict_failed, host_docs, host_rate (shrunk share of failing
     documents of the source) and kept.  Rows without a source are one host.  ``rows`` is read
-    twice, so it should be a stored table.  A third of all rows may come from one host: hosts are
+    twice.  A third of all rows may come from one host: hosts are
     counted by partial aggregation, and their verdicts come back by a join that can be split.
     """
     r = lambda name: F.col(f"rules.{name}")
@@ -148,8 +148,10 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def reject_poor_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The documents that pass, with all their columns.
+
+    Documents are measured twice, for their hosts' verdicts and for their own, so no copy of them is stored.
+    """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
-    rows = stored(measured(docs.withColumn("document", whole), ["document", "source"]), "measured-documents")
-    kept = judged(rows).where("verdict.kept")
+    kept = judged(measured(docs.withColumn("document", whole), ["document", "source"])).where("verdict.kept")
     return kept.select(*[F.col(f"document.`{c}`") for c in docs.columns])

@@ -70,7 +70,7 @@ def sized(docs: DataFrame, seed: int = 0) -> DataFrame:
     return docs.withColumns({"size": F.size(words).cast("long"), "draw": F.xxhash64(F.lit(seed), "doc_id", text)})
 
 
-def mix(rows: DataFrame, weights: Sequence[float] = (3, 1, 2), epochs: float = 1.5, most_passes: int = 2, shards: int = 16, seed: int = 0) -> DataFrame:
+def mix(rows: DataFrame, weights: Sequence[float] = (3, 1, 2), epochs: float = 1.5, most_passes: int = 2, shards: int = 16, seed: int = 0, sizes: DataFrame | None = None) -> DataFrame:
     """``rows`` (source, size, draw, any others; see ``sized``) with what the mix takes of each.
 
     Sources in code-point order, null last, weigh ``weights`` in turn and share ``epochs`` times
@@ -79,37 +79,44 @@ def mix(rows: DataFrame, weights: Sequence[float] = (3, 1, 2), epochs: float = 1
     words count for nothing and are taken as often as the rest of their block.  The last block of
     a source is taken in part, so the words taken stay below the target by less than a thousandth of
     the source, unless it has too few short documents to fill what its long ones leave.
-    The same input gives the same mix.  ``rows`` is read several times and should be a stored table.
+    The same input gives the same mix.  ``rows`` is read several times; where that is dear, ``sizes`` can
+    hold its source, size and draw as a stored table to plan with.
 
     There is one weight for each source, so the sources are planned on the driver.
     """
-    sources = rows.groupBy("source").agg(F.sum("size").alias("words")).collect()
+    # Packed, so that no other column can clash with those made here; old ones of these names are replaced.
+    added = ["source_size", "target", "shards"]
+    names = [c for c in rows.columns if c not in added]
+    rows = rows.select("source", "size", "draw", F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
+    columns = [*[F.col(f"row.`{c}`") for c in names], *added]
+    planned = rows if sizes is None else sizes
+    sources = planned.groupBy("source").agg(F.sum("size").alias("words")).collect()
     sources.sort(key=lambda r: (r.source is None, (r.source or "").encode("utf-8", "surrogatepass")))
     spark = rows.sparkSession
-    sizes = np.array([r.words for r in sources], np.int64)
-    if not len(sizes):
+    totals = np.array([r.words for r in sources], np.int64)
+    if not len(totals):
         empty = {"source_size": F.lit(0).cast("long"), "target": F.lit(0.0), "shards": F.array().cast("array<int>")}
-        return rows.withColumns(empty)
-    targets = source_targets(sizes, np.resize(np.asarray(weights, float), len(sizes)), epochs * sizes.sum(), most_passes)
-    block_words = max(MIN_BLOCK_WORDS, int(sizes.sum()) // MAX_BLOCKS)
-    counts = np.maximum(1, sizes // block_words)
+        return rows.withColumns(empty).select(*columns)
+    targets = source_targets(totals, np.resize(np.asarray(weights, float), len(totals)), epochs * totals.sum(), most_passes)
+    block_words = max(MIN_BLOCK_WORDS, int(totals.sum()) // MAX_BLOCKS)
+    counts = np.maximum(1, totals // block_words)
 
-    longest = np.minimum(block_words, sizes // LONG_SHARE)
-    plan = [(r.source, i, int(n), int(m), int(s), float(t)) for i, (r, n, m, s, t) in enumerate(zip(sources, counts, longest, sizes, targets))]
+    longest = np.minimum(block_words, totals // LONG_SHARE)
+    plan = [(r.source, i, int(n), int(m), int(s), float(t)) for i, (r, n, m, s, t) in enumerate(zip(sources, counts, longest, totals, targets))]
     plan = spark.createDataFrame(plan, "planned_source string, source_no int, blocks int, longest long, source_size long, target double")
     same = F.col("source").cast("string").eqNullSafe(F.col("planned_source"))
     # Long documents have negative blocks.
     alone = F.least("draw", F.bitwise_not("draw"))
-    blocked = rows.join(F.broadcast(plan), same).withColumn("block", F.when(F.col("size") > F.col("longest"), alone).otherwise(F.pmod("draw", "blocks")))
-    words = blocked.groupBy("source_no", "block").agg(F.sum("size").alias("words"), F.max("size").alias("longest")).toPandas()
+    block = F.when(F.col("size") > F.col("longest"), alone).otherwise(F.pmod("draw", "blocks"))
+    blocked = rows.join(F.broadcast(plan), same).withColumn("block", block)
+    words = planned.join(F.broadcast(plan), same).withColumn("block", block).groupBy("source_no", "block").agg(F.sum("size").alias("words"), F.max("size").alias("longest")).toPandas()
 
-    taken = _deal_blocks(words, sizes, targets, shards, seed)
+    taken = _deal_blocks(words, totals, targets, shards, seed)
     schema = "source_no int, block long, shards array<int>, part_shard int, part_words double"
     dealt = blocked.join(F.broadcast(spark.createDataFrame(taken, schema)), ["source_no", "block"])
 
     whole = dealt.where("part_shard is null")
     partial = _fill(dealt.where("part_shard is not null"))
-    columns = [*rows.columns, "source_size", "target", "shards"]
     return whole.select(*columns).unionByName(partial.select(*columns))
 
 
@@ -180,13 +187,14 @@ def _deal_blocks(words, sizes: np.ndarray, targets: np.ndarray, shards: int, see
 
 
 def mixed_documents(docs: DataFrame, shards: int = 16, seed: int = 0, **options) -> DataFrame:
-    """The mix itself: each taken document with its ``shard``, as often as it is taken, shuffled within the shard."""
+    """The mix itself: each taken document with its ``mix_shard``, as often as it is taken, shuffled within the shard."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    whole = docs.select("doc_id", "source", "text", F.struct(*columns).alias("document"))
-    rows = stored(sized(whole, seed).drop("text"), "sized-documents")
-    dealt = mix(rows, shards=shards, seed=seed, **options)
+    whole = sized(docs.select("doc_id", "source", "text", F.struct(*columns).alias("document")), seed).drop("text", "doc_id")
+    # Sizes are stored for the plan; the documents themselves are read where they lie.
+    sizes = stored(whole.select("source", "size", "draw"), "document-sizes")
+    dealt = mix(whole, shards=shards, seed=seed, sizes=sizes, **options)
     copies = dealt.select("document", "draw", F.posexplode("shards").alias("copy", "shard"))
     spread = copies.withColumn("order", F.xxhash64("draw", "copy", F.lit(seed)))
     # A shard is as large as the corpus makes it, so its rows are sorted in ranges, not in one task.
     ordered = spread.repartitionByRange("shard", "order").sortWithinPartitions("shard", "order")
-    return ordered.select(*[F.col(f"document.`{c}`") for c in docs.columns], F.col("shard").alias("mix_shard"))
+    return ordered.select(*[F.col(f"document.`{c}`") for c in docs.columns if c != "mix_shard"], F.col("shard").alias("mix_shard"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.llm.shingles import shingle_hashes, word_hashes
-from winback.llm.staging import stored
+from winback.llm.staging import stored, working_tables
 from winback.operators.components import connected_components, with_roots
 
 # Shingles are kept as 48-bit numbers: two different shingles of a pair of 10,000-word texts
@@ -71,8 +71,9 @@ def drop_near_copies(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
 
     Rows that share a doc_id count as one document; rows without one always stay.
     """
-    groups = near_copies(docs, percent, shingle_words)
-    surplus = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "surplus-copies")
+    with working_tables(docs.sparkSession):
+        groups = near_copies(docs, percent, shingle_words)
+        surplus = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "surplus-copies", lasting=True)
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -30,7 +30,7 @@ from winback.operators.ranking import top_k_per_group
 MAX_WORDS = 5
 # Bits of the map of frequent words and pairs, and the words that a task gathers before it counts them.
 MAP_BITS = 1 << 26
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 # Phrases that one automaton holds at most.
 RANGE_PHRASES = 50_000
 _SEGMENT = 1 << 20

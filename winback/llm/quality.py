@@ -185,7 +185,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[
 
     samples = [chosen(ids.join(trusted, "doc_id"), 0, MAX_TRUSTED), chosen(ids, 1, MAX_UNLABELLED)]
     wanted = docs.sparkSession.createDataFrame([(i,) for i in sorted({*samples[0], *samples[1]})], ids.schema)
-    texts = dict(fit.join(wanted, "doc_id").groupBy("doc_id").agg(F.min(text)).collect())
+    texts = dict(fit.join(F.broadcast(wanted), "doc_id").groupBy("doc_id").agg(F.min(text)).collect())
     return [texts[i] for i in samples[0]], [texts[i] for i in samples[1]]
 
 

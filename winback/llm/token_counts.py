@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# A trie that outgrows this is started anew, so a task's memory does not depend on its input.
+# A trie, or a table of finished words, that outgrows this is started anew, so a task's memory does
+# not depend on its input.
 MAX_NODES = 400_000
-# Longer words (keys, encoded data) hardly share a beginning; they are spelled without the trie.
-MAX_SHARED = 48
+MAX_WORDS = 1_000_000
 
 
 def unigram_scores(model_file: str) -> dict[str, float]:
@@ -39,61 +39,55 @@ def unigram_scores(model_file: str) -> dict[str, float]:
     return scores
 
 
-class Trie:
-    """Best spelling of every inserted word and of all their beginnings."""
+class Trie(dict):
+    """Pieces in the best spelling of each word asked for; the trie itself holds all their beginnings."""
 
     def __init__(self, scores: dict[str, float]):
+        super().__init__()
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
         # A character outside the vocabulary becomes its UTF-8 bytes, which is worse than any piece.
         self.byte = min(scores.values(), default=0.0) - 10
-        self.clear()
+        self._restart(0.0, 0)
 
-    def clear(self) -> None:
+    def _restart(self, score: float, pieces: int) -> None:
         self.children: dict[tuple[int, str], int] = {}
-        self.best = [0.0]
-        self.pieces = [0]
-        self.ends: dict[str, int] = {}
-
-    def count(self, word: str) -> int:
-        """Pieces in the best spelling of ``word``."""
-        known = self.ends.get(word)
-        if known is not None:
-            return known
-        if len(word) > MAX_SHARED:
-            return self._spell(word)
-        if len(self.best) > MAX_NODES or len(self.ends) > MAX_NODES:
+        self.best = [0.0, score]
+        self.pieces = [0, pieces]
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= MAX_WORDS:
             self.clear()
-        node, path = 0, [0]
+        node, best, pieces = 0, [0.0], [0]
         for end, char in enumerate(word, 1):
             child = self.children.get((node, char))
             if child is None:
-                score, pieces = self._forward(word, end, [self.best[n] for n in path[-self.longest :]], [self.pieces[n] for n in path[-self.longest :]])
+                if len(self.best) > MAX_NODES:
+                    # The rest of this word hangs on a node that no other word reaches.
+                    self._restart(best[-1], pieces[-1])
+                    node = 1
+                score, count = self._forward(word, end, best, pieces)
                 child = self.children[node, char] = len(self.best)
                 self.best.append(score)
-                self.pieces.append(pieces)
-            path.append(child)
+                self.pieces.append(count)
             node = child
-        self.ends[word] = self.pieces[node]
-        return self.pieces[node]
+            best.append(self.best[node])
+            pieces.append(self.pieces[node])
+            if len(best) > 8 * self.longest:
+                del best[: -self.longest], pieces[: -self.longest]
+        self[word] = pieces[-1]
+        return pieces[-1]
 
     def _forward(self, word: str, end: int, best: list[float], pieces: list[int]) -> tuple[float, int]:
         """Best score and count up to ``end``; the lists hold those of the places before it."""
         size = len(word[end - 1].encode("utf-8", "surrogatepass"))
         score, count = best[-1] + self.byte * size, pieces[-1] + size
-        for back in range(1, len(best) + 1):
+        for back in range(1, min(len(best), self.longest) + 1):
             own = self.scores.get(word[end - back : end])
             if own is not None and best[-back] + own > score:
                 score, count = best[-back] + own, pieces[-back] + 1
         return score, count
 
-    def _spell(self, word: str) -> int:
-        best, pieces = [0.0], [0]
-        for end in range(1, len(word) + 1):
-            score, count = self._forward(word, end, best, pieces)
-            best, pieces = [*best[-self.longest + 1 :], score], [*pieces[-self.longest + 1 :], count]
-        return pieces[-1]
-
 
 def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, n_words, n_tokens) for every row of ``docs`` (doc_id, text, any others).
@@ -110,7 +104,8 @@ def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
             for text in batch.column("text"):
                 own = (text.as_py() or "").split()
                 words.append(len(own))
-                tokens.append(sum(trie.count(SPACE + w) for w in own))
+                # Words are joined with their marks at once, which is faster than one by one.
+                tokens.append(sum(map(trie.__getitem__, (SPACE + f" {SPACE}".join(own)).split(" "))) if own else 0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], ["doc_id", "n_words", "n_tokens"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_tokens long"
