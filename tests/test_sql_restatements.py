@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, duck
-from winback.jobs import activity, audits, coverage, lifecycle, revenue_reports, stored, timeline_reports
+from winback.jobs import activity, attribution, audits, coverage, lifecycle, revenue_reports, stored, timeline_reports
 
 CASES = [
     (lifecycle.unified_return_feeds, lifecycle.UNIFIED_RETURN_FEEDS_SQL),
@@ -50,6 +50,11 @@ CASES = [
     (stored.raw_feed_ingest, stored.RAW_FEED_INGEST_SQL),
     (stored.reengagement_network_switch_rewrite, stored.REENGAGEMENT_NETWORK_SWITCH_REWRITE_SQL),
     (stored.cohort_mart_build, lifecycle.COHORT_MART_BUILD_SQL),
+    (stored.input_partition_build, stored.INPUT_PARTITION_BUILD_SQL),
+    (attribution.purchase_attribution, attribution.PURCHASE_ATTRIBUTION_SQL),
+    (attribution.test_account_exclusion, attribution.TEST_ACCOUNT_EXCLUSION_SQL),
+    (attribution.return_attrition_report, attribution.RETURN_ATTRITION_REPORT_SQL),
+    (attribution.untracked_comebacks, attribution.UNTRACKED_COMEBACKS_SQL),
 ]
 
 

@@ -349,7 +349,7 @@ FROM ({LEDGER_CTE}) l
 """
 
 
-def _mart_sql(ledger_sql: str) -> str:
+def mart_sql(ledger_sql: str) -> str:
     def payers(col, name):
         return f"CAST(count(DISTINCT CASE WHEN {col} > 0 THEN user_id END) AS BIGINT) AS {name}"
     def total(col):
@@ -371,9 +371,9 @@ GROUP BY 1, 2, 3, 4, 5, 6, 7
 """
 
 
-COHORT_MART_BUILD_SQL = _mart_sql(LEDGER_CTE)
+COHORT_MART_BUILD_SQL = mart_sql(LEDGER_CTE)
 
-INSTALL_COHORT_MART_SQL = _mart_sql(f"""
+INSTALL_COHORT_MART_SQL = mart_sql(f"""
 SELECT app_short, user_id, install_date, CAST(date_trunc('month', install_date) AS DATE) AS first_install_month,
   country_code, media_source, install_type, reinstall_type,
   revenue_7, revenue_30, revenue_90, revenue_180, revenue_365, revenue_all,

@@ -125,6 +125,19 @@ def purchase_dedup(spark: SparkSession, root: str) -> DataFrame:
     return ingest.store_deduplicated_purchases(Inputs(spark, root), Warehouse.fresh(spark, "purchases"))
 
 
+def input_partition_build(spark: SparkSession, root: str) -> DataFrame:
+    """Store feeds, snapshots and purchases in partitions and count the rows of each."""
+    return ingest.store_partitioned_inputs(Inputs(spark, root), Warehouse.fresh(spark, "partitioned_inputs"))
+
+
+INPUT_PARTITION_BUILD_SQL = """
+SELECT 'paid_reinstalls' AS table_name, CAST(NULL AS INT) AS project_id, month AS day, count(*) AS row_count FROM paid_reinstalls GROUP BY ALL
+UNION ALL SELECT 'organic_reinstalls', NULL, month, count(*) FROM organic_reinstalls GROUP BY ALL
+UNION ALL SELECT 'retargeting_conversions', NULL, month, count(*) FROM retargeting_conversions GROUP BY ALL
+UNION ALL SELECT 'activity_snapshots', project_id, CAST(make_timestamp(hour * 1000000) AS DATE), count(*) FROM activity_snapshots GROUP BY ALL
+UNION ALL SELECT 'purchases', NULL, CAST(received_at AS DATE), count(*) FROM purchases GROUP BY ALL
+"""
+
 PURCHASE_DEDUP_SQL = "SELECT DISTINCT * FROM purchases"
 
 

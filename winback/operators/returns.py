@@ -163,10 +163,20 @@ def known_returns_from_feeds(
     apps: Sequence[str],
     start: date,
     end: date,
+    slices: DataFrame | None = None,
 ) -> DataFrame:
-    """Known returns for every app in ``apps`` and every day in ``start..end``, as one plan."""
+    """Known returns for every app in ``apps`` and every day in ``start..end``, as one plan.
+
+    With ``slices`` (app_short, install_date) only those are computed: both sides are reduced to
+    them before they are joined.
+    """
     stream = unify_return_feeds(paid, organic, retargeting, apps, start, end, date_basis="install")
-    return known_returns(first_per_day(stream, per_app=True), snapshot_last_active(snapshots, registry, start, end))
+    active = snapshot_last_active(snapshots, registry, start, end)
+    if slices is not None:
+        days = slices.select("app_short", F.col("install_date").alias("day")).distinct()
+        stream = stream.withColumn("day", F.col("install_time").cast("date")).join(days, ["app_short", "day"], "left_semi").drop("day")
+        active = active.join(days, ["app_short", "day"], "left_semi")
+    return known_returns(first_per_day(stream, per_app=True), active)
 
 
 def lost_returns(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from winback.operators.coverage import slice_grid
 from winback.operators.returns import known_returns_from_feeds
+from winback.operators.timeline import RETURN_COLUMNS, with_switch_date
 from winback.plans.store import Warehouse
 from winback.sources import Inputs
 
@@ -109,7 +110,8 @@ def _load_unit(
         apps,
         lo,
         hi,
-    ).join(wanted, SLICE, "left_semi")
+        wanted,
+    )
     rows = rows.checkpoint(eager=True)
     warehouse.overwrite_partitions(TABLE, rows.select(*COLUMNS), SLICE)
     produced = rows.select(*SLICE).distinct()
@@ -119,7 +121,7 @@ def _load_unit(
         .join(produced, SLICE, "left_anti")
     )
     # Slices that were stored before but now yield nothing: bounded by the unit's slices.
-    warehouse.drop_partitions(TABLE, [r.asDict() for r in stale.collect()])
+    warehouse.empty_partitions(TABLE, [r.asDict() for r in stale.collect()])
     counts = rows.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("rows"))
     (
         unit.join(counts, SLICE, "left")
@@ -148,7 +150,6 @@ def repair_gaps(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         .join(days, "install_date", "left_semi")
     )
     missing = grid.join(present, SLICE, "left_anti").checkpoint(eager=True)
-    wanted = missing
     app_list = [r["app_short"] for r in missing.select("app_short").distinct().collect()]
     bounds = missing.agg(F.min("install_date").alias("lo"), F.max("install_date").alias("hi")).first()
     if not app_list:
@@ -162,10 +163,30 @@ def repair_gaps(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         app_list,
         bounds["lo"],
         bounds["hi"],
-    ).join(wanted, SLICE, "left_semi").checkpoint(eager=True)
+        missing,
+    ).checkpoint(eager=True)
     # The cells were empty, so writing them adds rows without touching any other slice.
     warehouse.overwrite_partitions(TABLE, rows.select(*COLUMNS), SLICE)
     counts = rows.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("rows_loaded"))
     return missing.join(counts, SLICE, "left").select(
         *SLICE, F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded")
     )
+
+
+def load_rewritten(inputs: Inputs, warehouse: Warehouse, apps: Sequence[str], start: dt.date, end: dt.date, as_of: dt.date) -> DataFrame:
+    """Load the missing slices of a known-returns table that already has switch dates.
+
+    A slice is missing when the table holds no row of it.  New rows get their switch date, and the
+    row before each new one now ends there.  The old table serves readers until the new one, still
+    clustered by user and sorted by (app, user), is complete.  Without new rows nothing is written.
+    """
+    current = warehouse.table(TABLE).select(*RETURN_COLUMNS)
+    missing = slice_grid(inputs.spark, apps, start, end).join(current.select(*SLICE).distinct(), SLICE, "left_anti").checkpoint(eager=True)
+    i = inputs
+    loaded = known_returns_from_feeds(
+        i.paid_reinstalls, i.organic_reinstalls, i.retargeting_conversions, i.activity_snapshots, i.app_registry, apps, start, end, missing
+    ).select(*RETURN_COLUMNS).checkpoint(eager=True)
+    if not loaded.isEmpty():
+        rows = with_switch_date(current.unionByName(loaded), as_of)
+        warehouse.replace(TABLE, rows, cluster_by="user_id", sort_by=("app_short", "user_id"))
+    return warehouse.table(TABLE).select(*RETURN_COLUMNS, "switch_date")

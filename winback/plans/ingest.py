@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winback.functions.columns import SECONDS_PER_DAY
 from winback.operators.purchases import dedup_purchases
 from winback.operators.returns import with_parsed_times
 from winback.plans.store import Warehouse
@@ -62,3 +63,24 @@ def store_daily_revenue(revenue: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write ``daily_revenue`` partitioned by month."""
     warehouse.replace("daily_revenue", revenue.withColumn("month", F.trunc("day", "month")), partition_by=["month"])
     return warehouse.table("daily_revenue").drop("month")
+
+
+def store_partitioned_inputs(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Store the event-level inputs in the partitions that later jobs read them by.
+
+    Feeds go by delivery month, snapshots by project and day, purchases by the day they were received.
+    Rows and their columns stay as they are.  Returns (table_name, project_id, day, row_count) for each
+    partition, counted in the stored tables.
+    """
+    layouts = {name: {"month": F.col("month")} for _, name in FEED_TABLES}
+    snapshot_date = F.date_from_unix_date(F.floor(F.col("hour") / SECONDS_PER_DAY).cast("int"))
+    layouts["activity_snapshots"] = {"project_id": F.col("project_id"), "snapshot_date": snapshot_date}
+    layouts["purchases"] = {"received_date": F.col("received_at").cast("date")}
+    report = None
+    for name, parts in layouts.items():
+        warehouse.replace(name, inputs.table(name).withColumns(parts), partition_by=list(parts))
+        project = F.col("project_id") if "project_id" in parts else F.lit(None).cast("int")
+        counts = warehouse.table(name).groupBy(project.alias("project_id"), F.col(list(parts)[-1]).alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = counts.select(F.lit(name).alias("table_name"), "project_id", "day", "row_count")
+        report = counts if report is None else report.unionByName(counts)
+    return report

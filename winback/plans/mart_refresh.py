@@ -5,8 +5,9 @@ the day they were received), the qualified returns, the acquisition ledger
 (clustered by user) and the links from each (app, player) to the ledger
 users it pays into.  A refresh then
 
-1. replaces the batch's received days in the stored purchases (so a rerun
-   of the same batch changes nothing),
+1. stores the batch's purchases under the batch's own id (so a rerun of the
+   same batch changes nothing, while purchases delivered twice count twice,
+   as in a full build),
 2. finds the users linked to the batch's (app, player) pairs,
 3. recomputes only those users' install and return revenue from all stored
    purchases and rewrites the ledger buckets that hold them,
@@ -34,11 +35,21 @@ USER_SORT = ("app_short", "user_id")
 USER = ["app_short", "user_id"]
 
 
-def _received_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("received_date", F.col("received_at").cast("date"))
+BATCH = ["batch_id", "received_date"]
 
 
-def _links(stages: Stages, qualified: DataFrame) -> DataFrame:
+def _of_batch(df: DataFrame, batch_id: str) -> DataFrame:
+    return df.withColumns({"batch_id": F.lit(batch_id), "received_date": F.col("received_at").cast("date")})
+
+
+def batch_fingerprint(batch: DataFrame) -> str:
+    """An id that depends on a batch's rows alone, whatever their order."""
+    row = F.xxhash64(*batch.columns)
+    halves = batch.agg(F.count(F.lit(1)), F.sum(F.pmod(row, F.lit(1 << 31))), F.bit_xor(row)).first()
+    return "-".join(str(h or 0).replace("-", "m") for h in halves)
+
+
+def links(stages: Stages, qualified: DataFrame) -> DataFrame:
     """(app, player) -> (app, user) pairs whose purchases reach the ledger."""
     c = stages.config
     installs = revenue.install_records_in_range(stages.inputs.users, stages.inputs.partners, c.apps, c.start, c.end)
@@ -50,7 +61,7 @@ def _links(stages: Stages, qualified: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(stages: Stages, qualified: DataFrame, installs_users: DataFrame | None, purchases: DataFrame) -> DataFrame:
+def ledger_of(stages: Stages, qualified: DataFrame, installs_users: DataFrame | None, purchases: DataFrame) -> DataFrame:
     c = stages.config
     users = stages.inputs.users
     if installs_users is not None:
@@ -62,42 +73,39 @@ def _ledger(stages: Stages, qualified: DataFrame, installs_users: DataFrame | No
     return revenue.acquisition_ledger(overlap, returns, c.horizons, c.minus_horizons)
 
 
-def _mart(stages: Stages, ledger: DataFrame) -> DataFrame:
+def mart_of(stages: Stages, ledger: DataFrame) -> DataFrame:
     c = stages.config
     return cohorts.cohort_mart(ledger, c.kept_countries, c.kept_sources, c.horizons, c.minus_horizons).to(COHORT_MART)
 
 
 def build(stages: Stages, warehouse: Warehouse) -> DataFrame:
     """Full build of the mart and of the state that incremental refreshes use."""
-    warehouse.replace("mart_purchases", _received_day(stages.purchases), partition_by=["received_date"])
-    purchases = warehouse.table("mart_purchases").drop("received_date")
+    warehouse.replace("mart_purchases", _of_batch(stages.purchases, "first"), partition_by=BATCH)
+    purchases = warehouse.table("mart_purchases").drop(*BATCH)
     warehouse.replace("qualified_returns", stages.qualified_returns)
     qualified = warehouse.table("qualified_returns")
-    warehouse.replace("revenue_links", _links(stages, qualified))
-    warehouse.replace("acquisition_ledger", _ledger(stages, qualified, None, purchases), cluster_by="user_id", sort_by=USER_SORT)
-    warehouse.replace("cohort_mart", _mart(stages, warehouse.table("acquisition_ledger").drop("user_id_bucket")))
+    warehouse.replace("revenue_links", links(stages, qualified))
+    warehouse.replace("acquisition_ledger", ledger_of(stages, qualified, None, purchases), cluster_by="user_id", sort_by=USER_SORT)
+    warehouse.replace("cohort_mart", mart_of(stages, warehouse.table("acquisition_ledger").drop("user_id_bucket")))
     return warehouse.table("cohort_mart")
 
 
-def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Apply a batch of newly received purchases; the result equals a full rebuild.
+def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Apply a batch of newly received purchases; the result equals a full rebuild over all deliveries.
 
-    Batches may share a received day: purchases stored before stay, and a batch
-    that comes again replaces its own rows.
+    A batch that comes again under the same ``batch_id`` replaces its own rows.  By default the
+    id is taken from the batch's rows.
     """
-    received = _received_day(batch)
-    same_days = warehouse.table("mart_purchases").join(received.select("received_date").distinct(), "received_date", "left_semi")
-    earlier = same_days.join(received.select("purchase_id"), "purchase_id", "left_anti")
-    # Computed before the days are written: a table cannot be overwritten while it is read.
-    days = received.unionByName(earlier.select(*received.columns)).checkpoint(eager=True)
-    warehouse.overwrite_partitions("mart_purchases", days, ["received_date"])
-    purchases = warehouse.table("mart_purchases").drop("received_date")
+    warehouse.overwrite_partitions("mart_purchases", _of_batch(batch, batch_id or batch_fingerprint(batch)), BATCH)
     pairs = batch.where(F.col("player_id").isNotNull()).select("app_short", "player_id").distinct()
     affected = (
         warehouse.table("revenue_links").join(pairs, ["app_short", "player_id"], "left_semi").select(*USER).distinct()
     ).checkpoint(eager=True)
     qualified = warehouse.table("qualified_returns")
-    fresh_rows = _ledger(stages, qualified, affected, purchases)
+    # Only the affected users' players count; all other purchases are left out before anything is summed.
+    players = warehouse.table("revenue_links").join(affected, USER, "left_semi").select("app_short", "player_id").distinct()
+    purchases = warehouse.table("mart_purchases").drop(*BATCH).join(players, ["app_short", "player_id"], "left_semi")
+    fresh_rows = ledger_of(stages, qualified, affected, purchases)
 
     # Rewrite the ledger buckets that hold affected users.
     n = warehouse.bucket_count("acquisition_ledger")
@@ -119,7 +127,7 @@ def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame) -> DataFrame
     # Recompute only the cohorts of affected users, then swap in the whole mart at once.
     ledger = warehouse.table("acquisition_ledger").drop("user_id_bucket")
     touched_ledger = ledger.join(affected, USER, "left_semi")
-    keys = _mart(stages, touched_ledger).select(*[F.col(d).alias(f"k_{d}") for d in cohorts.DIMENSIONS]).distinct()
+    keys = mart_of(stages, touched_ledger).select(*[F.col(d).alias(f"k_{d}") for d in cohorts.DIMENSIONS]).distinct()
     keys = keys.checkpoint(eager=True)
     c = stages.config
     keyed = ledger.select(
@@ -138,7 +146,7 @@ def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame) -> DataFrame
         [F.col(ledger_keys.get(d, d)).eqNullSafe(F.col(f"k_{d}")) for d in cohorts.DIMENSIONS],
     )
     cohort_rows = keyed.join(keys, in_cohort, "left_semi").select(*columns)
-    recomputed = _mart(stages, cohort_rows)
+    recomputed = mart_of(stages, cohort_rows)
     old = warehouse.table("cohort_mart")
     same_cohort = reduce(lambda a, b: a & b, [F.col(d).eqNullSafe(F.col(f"k_{d}")) for d in cohorts.DIMENSIONS])
     unchanged = old.join(keys, same_cohort, "left_anti")

@@ -6,18 +6,24 @@ one shared folder (by default a new folder inside the cluster's
 was written, and the library never deletes files.  Whole-table rewrites go
 to a new versioned folder and are swapped in by renaming catalog entries,
 so readers see either the old or the new table, never a half-written one.
+
+Beside the tables lies a record of each one's folder and layout.  A catalog that forgets its tables
+with the session gets them back from there, so a later session goes on where an earlier one ended.
 """
 
 from __future__ import annotations
 
 import datetime
+import json
 import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class MissingSharedFolder(RuntimeError):
@@ -33,22 +39,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Queries planned and run inside delete their shuffle files as soon as they end.
-
-    By default the files stay until the driver happens to collect garbage, so a job of many steps
-    holds those of all its steps at once.  Meant for steps whose result is written out.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, "true")
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """The session runs with ``key`` set to ``value`` inside."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(setting)
+            spark.conf.unset(key)
         else:
-            spark.conf.set(setting, before)
+            spark.conf.set(key, before)
+
+
+def brief_shuffles(spark: SparkSession):
+    """Queries planned and run inside delete their shuffle files as soon as they end.
+
+    By default the files stay until the driver happens to collect garbage, so a job of many steps
+    holds those of all its steps at once.  Meant for steps whose result is written out.
+    """
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -68,6 +78,10 @@ def materialize(df: DataFrame) -> DataFrame:
 WRITERS_PER_CORE = 8
 
 
+def _database(folder: str) -> str:
+    return f"winback_{folder.replace('-', '_')}"
+
+
 def _token() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -81,12 +95,21 @@ class Warehouse:
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse that an earlier session left under ``root``, with all its tables."""
+        warehouse = cls(spark, root, _database(root.rstrip("/").rsplit("/", 1)[-1]))
+        for record in warehouse._records():
+            if not warehouse.exists(record["table"]):
+                warehouse._attach(record)
+        return warehouse
+
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "lifecycle") -> "Warehouse":
         """A new, empty warehouse in its own folder under the shared folder."""
         token = _token()
         safe = re.sub(r"[^a-z0-9_]", "_", label.lower())
-        return cls(spark, f"{shared_folder(spark)}/winback/{safe}-{token}", f"winback_{safe}_{token}")
+        return cls(spark, f"{shared_folder(spark)}/winback/{safe}-{token}", _database(f"{safe}-{token}"))
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -100,6 +123,40 @@ class Warehouse:
     def new_location(self, table: str) -> str:
         return f"{self.root}/{table}/v-{_token()}"
 
+    # Records of the tables -----------------------------------------------------------------------
+
+    def _records(self) -> list[dict]:
+        """The latest record of each table; earlier ones stay beside it."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_records/*.json")
+        fs = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files = sorted(str(f.getPath()) for f in fs.globStatus(pattern) or [])
+        lines = self.spark.read.text(files, wholetext=True).select(F.input_file_name().alias("file"), "value").collect() if files else []
+        return list({(r := json.loads(line.value))["table"]: r for line in sorted(lines)}.values())
+
+    def record(self, table: str, partition_by: Sequence[str] = (), buckets: int | None = None, cluster_by: str | None = None) -> None:
+        """Note where a table lies, so that a later session finds it."""
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()[1]
+        schema = self.table(table).schema.json()
+        note = {"table": table, "location": location, "schema": schema, "partition_by": list(partition_by), "buckets": buckets, "cluster_by": cluster_by}
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_records/{time.time_ns():020d}-{_token()}.json")
+        out = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(path, False)
+        out.write(json.dumps(note).encode())
+        out.close()
+
+    def _attach(self, record: dict) -> None:
+        columns = StructType.fromJson(json.loads(record["schema"]))
+        declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        parts = ", ".join(f"`{c}`" for c in record["partition_by"])
+        layout = f"PARTITIONED BY ({parts})" if parts else ""
+        self.spark.sql(f"CREATE TABLE {self.name(record['table'])} ({declared}) USING parquet {layout} LOCATION '{record['location']}'")
+        if parts:
+            self.spark.catalog.recoverPartitions(f"{self.database}.{record['table']}")
+        if record["buckets"]:
+            self._note_buckets(record["table"], record["buckets"], record["cluster_by"])
+
+    def _note_buckets(self, table: str, buckets: int, cluster_by: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('winback.buckets' = '{buckets}', 'winback.cluster_by' = '{cluster_by}')")
+
     # Partitioned tables --------------------------------------------------------------------------
 
     def create_partitioned(self, table: str, df: DataFrame, partition_cols: Sequence[str]) -> None:
@@ -112,24 +169,28 @@ class Warehouse:
             .option("path", f"{self.root}/{table}/data")
             .saveAsTable(self.name(table))
         )
+        self.record(table, partition_cols)
 
     def overwrite_partitions(self, table: str, df: DataFrame, partition_cols: Sequence[str]) -> None:
         """Replace exactly the partitions present in ``df``; all others stay as they are.
 
-        Rows are clustered by partition first, so each partition is written as
-        one file by one task.
+        Rows are clustered by partition first, so a partition is written as one file by one task,
+        or by several if it is large.
         """
         self.create_partitioned(table, df, partition_cols)
-        columns = self.table(table).columns
-        ordered = df.repartition(self.writer_tasks(), *partition_cols).select(*columns)
-        insert_overwriting_partitions(ordered, self.name(table))
+        self._insert(table, df, partition_cols)
+
+    def _insert(self, table: str, df: DataFrame, partition_cols: Sequence[str]) -> None:
+        ordered = df.hint("rebalance", self.writer_tasks(), *partition_cols).select(*self.table(table).columns)
+        # Large shuffle partitions are split at the advisory size; small ones must not be merged,
+        # or one task would write most partition files, one after another.
+        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            insert_overwriting_partitions(ordered, self.name(table))
 
     def writer_tasks(self) -> int:
         """Tasks writing a partitioned table: several per core.
 
-        The count is explicit so adaptive execution cannot merge a small
-        shuffle into one task that would then write every partition file
-        serially.
+        Each writes its hash share of the partitions.
         """
         cores = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         return cores * WRITERS_PER_CORE
@@ -143,6 +204,15 @@ class Warehouse:
             cols.append(F.url_decode(value).cast(t).alias(c))
         return parts.select(*cols)
 
+    def empty_partitions(self, table: str, specs: Sequence[dict]) -> None:
+        """Replace partitions by nothing, so that later sessions do not find their rows either."""
+        for spec in specs:
+            rest = [f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.table(table).schema if f.name not in spec]
+            inner = ", ".join(f"{k} = {_sql_literal(v)}" for k, v in spec.items())
+            nothing = f"SELECT {', '.join(rest)} WHERE false"
+            with setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({inner}) {nothing}")
+
     def drop_partitions(self, table: str, specs: Sequence[dict]) -> None:
         """Remove partitions from the table's view; with external tables no file is deleted."""
         if not specs:
@@ -198,18 +268,18 @@ class Warehouse:
             df.limit(0).write.partitionBy(*partition_by).option("path", self.new_location(table)).saveAsTable(
                 self.name(staging)
             )
-            columns = self.table(staging).columns
-            ordered = df.repartition(self.writer_tasks(), *partition_by).select(*columns)
-            insert_overwriting_partitions(ordered, self.name(staging))
+            self._insert(staging, df, partition_by)
             self.swap(table, staging)
+            self.record(table, partition_by)
             return
         writer.option("path", self.new_location(table)).saveAsTable(self.name(staging))
         if cluster_by is not None:
-            self.spark.sql(
-                f"ALTER TABLE {self.name(staging)} SET TBLPROPERTIES ('winback.buckets' = '{n}', "
-                f"'winback.cluster_by' = '{cluster_by}')"
-            )
+            self._note_buckets(staging, n, cluster_by)
         self.swap(table, staging)
+        if cluster_by is not None:
+            self.record(table, [f"{cluster_by}_bucket"], n, cluster_by)
+        else:
+            self.record(table)
 
     def bucket_count(self, table: str) -> int:
         """Number of hash buckets a clustered table was written with."""
@@ -238,14 +308,8 @@ def insert_overwriting_partitions(df: DataFrame, table: str) -> None:
     The mode is set on the session that owns ``df``: streaming micro-batches
     run on their own copy of the session.
     """
-    session = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = session.conf.get(key)
-    session.conf.set(key, "dynamic")
-    try:
+    with setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         df.write.insertInto(table, overwrite=True)
-    finally:
-        session.conf.set(key, previous)
 
 
 def _sql_literal(v) -> str:

@@ -157,15 +157,12 @@ def refresh(inputs: Inputs, warehouse: Warehouse, config: LifecycleConfig = DEFA
     from winback.jobs.audits import require_conforming_inputs
 
     require_conforming_inputs(inputs.spark, inputs.root)
-    # Known returns are materialised once; later stages read that copy rather than re-listing
-    # one folder per (app, day) slice of the stored table.
-    known_rows = Stages(inputs, config).known_returns
-    warehouse.replace(bf.TABLE, known_rows.select(*bf.COLUMNS), partition_by=bf.SLICE)
-    known = known_rows.select(*tl.RETURN_COLUMNS)
-    stages = Stages(inputs, config, known=known)
-    build_lost_returns(stages, warehouse)
+    # Known returns are written once, with their switch dates; a partition for each (app, day)
+    # would be rewritten at once.
+    known = Stages(inputs, config).known_returns.select(*tl.RETURN_COLUMNS)
+    warehouse.replace(bf.TABLE, tl.with_switch_date(known, config.as_of), cluster_by="user_id", sort_by=USER_SORT)
+    build_lost_returns(Stages(inputs, config, known=known), warehouse)
     lost = warehouse.table("lost_returns")
-    switch_rewrite(warehouse, bf.TABLE, config.as_of)
     import_table(warehouse, "reengagements_network", inputs.reengagements_network)
     switch_rewrite(warehouse, "reengagements_network", config.as_of)
     # The timeline takes the seven return columns; the rewrites only add switch dates.
@@ -173,4 +170,7 @@ def refresh(inputs: Inputs, warehouse: Warehouse, config: LifecycleConfig = DEFA
     network = stored(warehouse, "reengagements_network", tl.RETURN_COLUMNS)
     stages = Stages(inputs, config, known=known, lost=lost, network=network)
     timeline = build_timeline(stages, warehouse)
-    return build_cohort_mart(Stages(inputs, config, known=known, lost=lost, network=network, timeline=timeline), warehouse)
+    mart = build_cohort_mart(Stages(inputs, config, known=known, lost=lost, network=network, timeline=timeline), warehouse)
+    # Written last: a later run takes in what was delivered from this day on.
+    warehouse.replace("lifecycle_run", inputs.spark.createDataFrame([(config.as_of,)], "as_of date"))
+    return mart
