@@ -184,7 +184,7 @@ class Warehouse:
         ordered = df.hint("rebalance", self.writer_tasks(), *partition_cols).select(*self.table(table).columns)
         # Large shuffle partitions are split at the advisory size; small ones must not be merged,
         # or one task would write most partition files, one after another.
-        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        with setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
             insert_overwriting_partitions(ordered, self.name(table))
 
     def writer_tasks(self) -> int:
