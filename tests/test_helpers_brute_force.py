@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from winback.operators.identity import identity_groups
+from winback.jobs.approx import frequent_players
 from winback.operators.ranking import rank_within_groups, top_k_per_group
-from winback.operators.sketches import frequent_items
 
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 400), st.integers(-50, 50)),
@@ -49,19 +49,16 @@ def test_rank_within_groups_matches_sorting(spark, rows):
     assert got == want
 
 
-def test_frequent_items_bounds(spark):
-    # Made-up purchase rows: one heavy player per app and a long tail.
-    rows = [("a", "heavy")] * 300 + [("a", f"t{i}") for i in range(700)] + [("b", "x")] * 50 + [("b", f"y{i % 40}") for i in range(400)]
-    df = spark.createDataFrame(rows, "app string, player string").repartition(6)
-    capacity = 20
-    found = {(r.app, r.player): r["count"] for r in frequent_items(df, "app", "player", capacity).collect()}
-    exact = Counter(rows)
+def test_frequent_players_bounds(spark):
+    # Made-up purchase rows: a few heavy players in each app and a long tail.
+    rows = [("a", "heavy")] * 300 + [("a", f"t{i}") for i in range(7000)] + [("b", f"x{i % 60}") for i in range(3000)] + [("b", f"y{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows + [("c", None)], "app_short string, player_id string").repartition(6)
+    found = {(r.app_short, r.player_id): r.est_purchases for r in frequent_players(df).collect()}
     totals = Counter(a for a, _ in rows)
-    for (app, player), est in found.items():
-        assert exact[(app, player)] - totals[app] / (capacity + 1) <= est <= exact[(app, player)]
-    for (app, player), n in exact.items():
-        if n > totals[app] / (capacity + 1):
-            assert (app, player) in found
+    exact = Counter(rows)
+    assert all(abs(est - exact[key]) <= 0.005 * totals[key[0]] for key, est in found.items())
+    assert {key for key, n in exact.items() if n >= 0.01 * totals[key[0]]} <= set(found)
+    assert not {key for key, n in exact.items() if n < 0.005 * totals[key[0]]} & set(found)
 
 
 def _union_find(edges):

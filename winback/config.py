@@ -51,8 +51,8 @@ class LifecycleConfig:
     """Parameters of one lifecycle run.
 
     ``as_of`` closes the last open interval of every user's timeline (its
-    midnight is the last ``switch_date``).  Pass the reporting date; the
-    default is fixed so that repeated runs give identical tables.
+    midnight is the last ``switch_date``).  It is today unless given;
+    ``DEFAULT`` has a fixed day, so that repeated runs give identical tables.
     """
 
     apps: tuple[str, ...] = MART_APPS
@@ -61,7 +61,7 @@ class LifecycleConfig:
     end: date = date(2023, 10, 31)
     backfill_start: date = date(2021, 1, 1)
     backfill_end: date = date(2023, 9, 30)
-    as_of: date = date(2023, 12, 1)
+    as_of: date = field(default_factory=date.today)
     horizons: tuple[int, ...] = HORIZONS
     minus_horizons: tuple[int, ...] = MINUS_HORIZONS
     dormancy_edges: tuple[int, ...] = DORMANCY_EDGES
@@ -75,4 +75,4 @@ class LifecycleConfig:
         return replace(self, **changes)
 
 
-DEFAULT = LifecycleConfig()
+DEFAULT = LifecycleConfig(as_of=date(2023, 12, 1))

@@ -42,15 +42,17 @@ def typed_feeds(inputs: Inputs) -> DataFrame:
 def ingest_feeds(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Write valid rows to ``typed_feeds`` (partitioned by feed and month) and invalid ones to ``feed_quarantine``.
 
-    Returns the per-feed count of valid and invalid rows, read from the written tables.
+    Stores and returns the valid and invalid rows of each feed, counted in the written tables (``feed_counts``).
     """
     rows = typed_feeds(inputs).checkpoint(eager=True)
     warehouse.replace("typed_feeds", rows.where("valid"), partition_by=["feed", "month"])
     warehouse.replace("feed_quarantine", rows.where(~F.col("valid")))
     written = warehouse.table("typed_feeds").unionByName(warehouse.table("feed_quarantine"))
-    return written.groupBy("feed").agg(
+    counts = written.groupBy("feed").agg(
         F.count(F.when(F.col("valid"), 1)).alias("valid_rows"), F.count(F.when(~F.col("valid"), 1)).alias("invalid_rows")
     )
+    warehouse.replace("feed_counts", counts)
+    return warehouse.table("feed_counts")
 
 
 def store_deduplicated_purchases(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
