@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, duck
-from winback.jobs import activity, attribution, audits, coverage, lifecycle, revenue_reports, stored, timeline_reports
+from winback.jobs import activity, attribution, audits, coverage, lifecycle, presence, reconciliation, revenue_reports, stored, timeline_reports
 
 CASES = [
     (lifecycle.unified_return_feeds, lifecycle.UNIFIED_RETURN_FEEDS_SQL),
@@ -55,6 +55,10 @@ CASES = [
     (attribution.test_account_exclusion, attribution.TEST_ACCOUNT_EXCLUSION_SQL),
     (attribution.return_attrition_report, attribution.RETURN_ATTRITION_REPORT_SQL),
     (attribution.untracked_comebacks, attribution.UNTRACKED_COMEBACKS_SQL),
+    (reconciliation.mart_reconciliation, reconciliation.MART_RECONCILIATION_SQL),
+    (reconciliation.return_revenue_by_campaign, reconciliation.RETURN_REVENUE_BY_CAMPAIGN_SQL),
+    (presence.comeback_survival_curve, presence.COMEBACK_SURVIVAL_CURVE_SQL),
+    (presence.player_balance, presence.PLAYER_BALANCE_SQL),
 ]
 
 

@@ -39,8 +39,8 @@ def unified_return_feeds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _stream_sql(apps, start: str, end: str, basis: str) -> str:
-    """SQL of the unified stream with its feed name, for either date rule."""
+def stream_sql(apps, start: str, end: str, basis: str, campaign: bool = False) -> str:
+    """SQL of the unified stream with its feed name and, if asked, its campaign, for either date rule."""
     def branch(table, tag, feed, retarget):
         ev = parse_sql("event_time")
         inst = ev if retarget else parse_sql("install_time")
@@ -53,7 +53,7 @@ def _stream_sql(apps, start: str, end: str, basis: str) -> str:
             cond += f" AND month BETWEEN date_trunc('month', DATE '{start}') AND date_trunc('month', DATE '{end}')"
         return (
             f"SELECT app_short, customer_user_id, country_code, media_source, {inst} AS install_time, "
-            f"'{tag}' AS type, '{feed}' AS feed FROM {table} WHERE app_short IN {in_list(apps)} AND {cond}{extra}"
+            f"'{tag}' AS type, '{feed}' AS feed{', campaign' if campaign else ''} FROM {table} WHERE app_short IN {in_list(apps)} AND {cond}{extra}"
         )
     return " UNION ALL ".join(
         [
@@ -64,7 +64,7 @@ def _stream_sql(apps, start: str, end: str, basis: str) -> str:
     )
 
 
-STREAM_EVENT_CTE = _stream_sql(MART_APPS, "2021-01-01", "2023-10-31", "event")
+STREAM_EVENT_CTE = stream_sql(MART_APPS, "2021-01-01", "2023-10-31", "event")
 
 UNIFIED_RETURN_FEEDS_SQL = f"""
 SELECT app_short, customer_user_id, country_code, media_source, install_time, type
@@ -117,7 +117,7 @@ FROM (
     SELECT *, CAST(install_time AS DATE) AS install_date,
       row_number() OVER (PARTITION BY app_short, customer_user_id, CAST(install_time AS DATE)
         ORDER BY install_time ASC NULLS LAST, country_code ASC NULLS LAST, media_source ASC NULLS LAST) AS rn
-    FROM ({_stream_sql(apps, start, end, "install")}) s) x
+    FROM ({stream_sql(apps, start, end, "install")}) s) x
   WHERE rn = 1) f
 JOIN ({_snapshot_sql(start, end)}) l
   ON f.app_short = l.app_short AND f.customer_user_id = l.event_user AND f.install_date = l.day

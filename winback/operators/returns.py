@@ -40,6 +40,7 @@ def unify_return_feeds(
     end: date,
     date_basis: str = "event",
     with_feed: bool = False,
+    with_campaign: bool = False,
 ) -> DataFrame:
     """Stack the three reinstall feeds into one stream of reinstalls.
 
@@ -77,6 +78,8 @@ def unify_return_feeds(
         ]
         if with_feed:
             cols.append(F.lit(feed_name).alias("feed"))
+        if with_campaign:
+            cols.append(F.col("campaign"))
         return typed.where(cond).select(*cols)
 
     return (
