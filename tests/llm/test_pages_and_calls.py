@@ -59,6 +59,20 @@ def test_an_article_may_consist_of_named_widgets():
     assert main_text.main_text(f"<body><div>{page}</div></body>").split("\n")[-3:] == [text] * 3
 
 
+@pytest.mark.parametrize("title", ["<h1><a href=/post>Title</a></h1>", "<header><h1><a href=/post>Title</a></h1></header>"])
+def test_headings_that_are_links_stay_and_lists_of_links_go(title):
+    text = "A long text, that counts. And more of it, too."
+    article = f"<article>{title}<p>{text}</p><section id=a><h2><a href=#a>Part</a></h2><p>{text}</p></section></article>"
+    beside = "<div id=right><h3><a href=/1>Other post</a></h3><ul><li><a>link one</a><li><a>link two</a></ul></div>"
+    assert main_text.main_text(f"<body>{beside}{article}{beside}</body>") == f"Title\n{text}\nPart\n{text}"
+
+
+def test_a_short_introduction_of_its_own_stays():
+    text = "A long text, that counts. And more of it, too. " * 5
+    page = f"<div id=top><p>Site</p></div><h1>Title</h1><div class=lead><p>In short.</p></div><div class=links><a>x</a></div><div class=body><p>{text}</p><p>{text}</p></div><div class=end><p>Us</p></div>"
+    assert main_text.main_text(f"<body>{page}</body>") == "\n".join(["Title", "In short.", text.strip(), text.strip()])
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls; they come out of order, and some are wrong on purpose.
     calls = [(1, 5, "b", "a", "f", '{"y": 2, "x":"s"}'), (1, 0, "a", None, "f", '{"x":1}'), (2, 0, "p", "q", "f", "nope"), (2, 1, "q", "p", "g", "{}")]

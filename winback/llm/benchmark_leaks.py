@@ -77,24 +77,40 @@ def tiled_share(item: np.ndarray, text: np.ndarray, breaks: np.ndarray, min_tile
     item_sums, text_sums = _running(item), _running(text)
     no_breaks = np.zeros(len(item), bool)
 
-    def common(length: int) -> list[tuple[int, int]]:
-        a, b = _windows(item_sums, free_item, no_breaks, length), _windows(text_sums, free_text, breaks, length)
-        at = {}
-        for start, value in zip(*b):
-            at.setdefault(int(value), []).append(int(start))
-        return [(int(i), j) for i, value in zip(*a) for j in at.get(int(value), ()) if np.array_equal(item[i : i + length], text[j : j + length])]
+    def is_common(length: int) -> bool:
+        (i, own), (j, other) = windows(length)
+        _, a, b = np.intersect1d(own, other, return_indices=True)
+        return any(np.array_equal(item[x : x + length], text[y : y + length]) for x, y in zip(i[a].tolist(), j[b].tolist()))
+
+    def windows(length: int):
+        return _windows(item_sums, free_item, no_breaks, length), _windows(text_sums, free_text, breaks, length)
+
+    def mark(length: int) -> None:
+        (own_starts, own), (starts, values) = windows(length)
+        shared = np.isin(values, own)
+        at: dict[int, list[int]] = {}
+        for j, value in zip(starts[shared][::-1].tolist(), values[shared][::-1].tolist()):
+            at.setdefault(value, []).append(j)
+        # Tiles are at least this long, so one that overlaps a window covers its first or last word.
+        free = lambda words, k: words[k] and words[k + length - 1]
+        for i, value in zip(own_starts.tolist(), own.tolist()):
+            places = at.get(value, [])
+            # A place once marked stays so, hence each is looked at once, however often a window repeats.
+            while places and not free(free_text, places[-1]):
+                places.pop()
+            if places and free(free_item, i) and np.array_equal(item[i : i + length], text[places[-1] : places[-1] + length]):
+                j = places.pop()
+                free_item[i : i + length] = free_text[j : j + length] = False
 
     longest = min(len(item), len(text))
     while True:
         low, high = min_tile - 1, longest
         while low < high:  # if a run of some length is common, so are shorter ones
             middle = (low + high + 1) // 2
-            low, high = (middle, high) if common(middle) else (low, middle - 1)
+            low, high = (middle, high) if is_common(middle) else (low, middle - 1)
         if low < min_tile:
             return float(1 - free_item.mean())
-        for i, j in common(low):
-            if free_item[i : i + low].all() and free_text[j : j + low].all():
-                free_item[i : i + low] = free_text[j : j + low] = False
+        mark(low)
         longest = low
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # A path stands out if its fused ratio reaches this share of the page's best one.
 MIN_SHARE = 0.2
+# What it needs of the best one before smoothing.
+MIN_ALONE = 0.01
 # Paths with more of their text in links than this are lists of links.
 MAX_LINKED = 0.6
 
@@ -46,6 +48,7 @@ _OTHER_NAMES = set(
 )
 # Names that begin with these words are never those of an article, however much text they hold.
 _READERS = set("comment comments disqus replies reply respond".split())
+_HEADING = re.compile(r"h[1-6]\.")
 _HOLDS_BLOCKS = re.compile(r"<(?:p|div|section|article|main|h[1-6])\b", re.I)
 
 
@@ -202,9 +205,11 @@ def main_text(page: str | None) -> str:
         length[b.path] += len(b.text)
         linked[b.path] += b.linked
     fused = _smooth(chars / count) * (1 + _smooth(marks / count))
+    alone = chars / count * (1 + marks / count)
     plain = {p for p in kind_of if linked[p] <= MAX_LINKED * length[p]}
-    best = max((fused[kind_of[p]] for p in plain), default=0)
-    standing = {p for p in plain if fused[kind_of[p]] >= MIN_SHARE * best}
+    best, best_alone = (max((ratio[kind_of[p]] for p in plain), default=0) for ratio in (fused, alone))
+    # A few words do not stand out by their neighbours alone.
+    standing = {p for p in plain if fused[kind_of[p]] >= MIN_SHARE * best and alone[kind_of[p]] >= MIN_ALONE * best_alone}
     # Headings, lists and short paragraphs beside a path that stands out belong to the same article.
     roots = {p[:-1] for p in standing}
     # So do the title, the introduction and other sections beside a section that stands out.
@@ -218,7 +223,21 @@ def main_text(page: str | None) -> str:
         return any(path[:k] in split and (k >= len(path) - 1 or path[k].startswith(("section.", "header."))) for k in range(len(path)))
 
     content = {p for p in plain if p in standing or belongs(p)}
-    return "\n".join(b.text for b in blocks if b.path in content)
+    # A heading may be a link as a whole; it counts with what stands beside or below it.
+    around = {_without_header(p) for p in content}
+    content |= {p for p in kind_of if _HEADING.match(p[-1] if p else "") and _without_header(p) in around}
+    first = next((k for k, b in enumerate(blocks) if b.path in standing), 0)
+    # An introduction stands between the title and the text, whatever element it has of its own.
+    title = next((k for k in range(first, -1, -1) if blocks[k].path and blocks[k].path[-1].startswith("h1.")), first)
+    return "\n".join(b.text for k, b in enumerate(blocks) if b.path in content or title <= k < first and b.path in plain)
+
+
+def _without_header(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The element around a block, or around the header that the block stands in."""
+    path = path[:-1]
+    while path and path[-1].startswith(("header.", "hgroup.")):
+        path = path[:-1]
+    return path
 
 
 def _smooth(ratios: np.ndarray) -> np.ndarray:
