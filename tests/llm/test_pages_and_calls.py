@@ -91,3 +91,16 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert all("depends on itself" in r.problems and r.step is None for r in rows if r.conv_id == 2)
     assert [r.step for r in rows if r.conv_id == 3] == [2 * i for i in range(40)]
     assert [r.problems for r in rows if r.conv_id == 4] == [["no call"]]
+
+
+def test_whole_numbers_are_integers_and_other_columns_are_ignored(spark):
+    # Made-up calls.
+    values = ["1", "1.0", "1e2", "1.5", '"1"', "true", "null", "[1]", "123456789012345678901234567890"]
+    calls = [(1, i, f"c{i}", None, "f", f'{{"n":{v}}}', 7, "x") for i, v in enumerate(values)]
+    schema = "conv_id long, turn int, call_id string, after_id string, name string, arguments string, level int, answered string"
+    calls = spark.createDataFrame(calls, schema)
+    results = calls.selectExpr("conv_id", "turn", "call_id", "'ok' as content", "1 as in_cycle", "2 as level")
+    schemas = spark.createDataFrame([("f", "n", "integer", True)], "name string, parameter string, type string, required boolean")
+    rows = tool_calls.linked_calls(calls, results, schemas).where("kind = 'call'").collect()
+    assert {values[r.turn] for r in rows if r.problems} == {"1.5", '"1"', "true", "null", "[1]"}
+    assert tool_calls.linked_calls(calls.limit(0), results.limit(0), schemas).count() == 0

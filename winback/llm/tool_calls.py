@@ -46,7 +46,10 @@ def _argument_problems(arguments: Column, parameters: Column) -> Column:
 
     def of_given(entry: Column) -> Column:
         rule = F.try_element_at(F.filter(parameters, lambda p: p["parameter"] == entry["key"]), F.lit(1))
-        fits = F.regexp_like(F.schema_of_variant(entry["value"]), F.concat(F.lit("^("), F.try_element_at(type_pattern, rule["type"]), F.lit(")$")))
+        of_type = lambda name: F.regexp_like(F.schema_of_variant(entry["value"]), F.concat(F.lit("^("), F.try_element_at(type_pattern, name), F.lit(")$")))
+        # Numbers such as 1.0 are whole as well.
+        number = F.try_variant_get(entry["value"], "$", "double")
+        fits = of_type(rule["type"]) | ((rule["type"] == "integer") & of_type(F.lit("number")) & (number == F.rint(number)))
         return F.when(rule.isNull(), F.concat(F.lit("unknown argument "), entry["key"])).when(~fits, F.concat(F.lit("wrong type of "), entry["key"]))
 
     names = F.transform(given, lambda e: e["key"])
@@ -66,8 +69,11 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     Messages are never dropped: ``problems`` names calls without a result, results without a call
     (step null), ids that an earlier call has, calls in a cycle, and arguments that do not fit.
     Null ids link with nothing, and calls in a cycle have no step.  A name or parameter that the schemas repeat counts once.
+    Other columns are ignored; empty tables give no rows.
     """
     ids = ["conv_id", "call_id"]
+    calls = calls.select(*ids, "turn", "after_id", "name", "arguments")
+    results = results.select(*ids, "turn", "content")
     firsts = stored(calls.where("conv_id is not null and call_id is not null").groupBy(*ids).agg(F.min(F.struct("turn", "after_id", "name", "arguments")).alias("first")), "first-calls")
     levels = _levels(firsts.select(*ids, "first.after_id"))
     answered = results.select(*ids).distinct().withColumn("answered", F.lit(True))
