@@ -1,5 +1,8 @@
 """Models are checked on cohorts held out in time."""
 
+import random
+from datetime import date
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -18,8 +21,24 @@ def _auc(df, score, label):
     return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label).evaluate(test)
 
 
-def test_payer_propensity_beats_chance_on_later_cohorts(spark, medium):
-    assert _auc(models.payer_propensity_model(spark, medium), "p_pay", "paid_30") > 0.75
+def test_payer_propensity_learns_from_activity_but_not_from_payments(spark):
+    # Made-up installs of 2022 and 2023: the more active, the likelier they pay, always in the first week.
+    rng = random.Random(1)
+    rows = []
+    for i in range(2_000):
+        active = rng.randrange(8)
+        paid = float(rng.random() < active / 8)
+        rows.append((f"a{i % 2}", str(i), date(2022 + i % 2, 6, 1), "DE", "organic", float(active), paid, paid))
+    installs = spark.createDataFrame(rows, "app_short string, user_id string, install_date date, country string, source string, active_days_7 double, revenue_7 double, revenue_30 double")
+    scored = models.payer_scores(installs)
+    assert 0.75 < _auc(scored, "p_pay", "paid_30") < 0.9
+    # Players alike in all but their payments get the same score.
+    assert scored.groupBy("app_short", "active_days_7").agg((F.max("p_pay") - F.min("p_pay")).alias("gap")).where("gap > 1e-9").count() == 0
+
+
+def test_payer_propensity_meets_the_share_of_payers_in_later_cohorts(spark, medium):
+    share = models.payer_propensity_model(spark, medium).where("split = 'test'").agg(F.avg("p_pay"), F.avg("paid_30")).first()
+    assert abs(share[0] - share[1]) < 0.05
 
 
 def test_ltv_forecast_tracks_actual_revenue(spark, medium):

@@ -62,20 +62,21 @@ TRAIN_BEFORE = dt.date(2023, 1, 1)
 
 
 def payer_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Probability that an install pays within 30 days, from app, country, source and first-week activity.
+    """Probability that an install pays within 30 days, from app, country, source and first-week activity."""
+    return payer_scores(_install_features(spark, root))
 
-    First-week activity is the number of days seen in the midnight snapshots
-    and the revenue spent in the first seven days.
+
+def payer_scores(installs: DataFrame) -> DataFrame:
+    """Train on older installs and score all of them.
+
+    First-week activity is the number of days seen in the midnight snapshots.
+    What was spent in that week is part of the answer, so the model does not see it.
     """
-    data = (
-        _install_features(spark, root)
-        .withColumn("label", (F.col("revenue_30") > 0).cast("double"))
-        .withColumn("paid_7", (F.col("revenue_7") > 0).cast("double"))
-    )
+    data = installs.withColumn("label", (F.col("revenue_30") > 0).cast("double"))
     split = F.when(F.col("install_date") < F.lit(TRAIN_BEFORE), "train").otherwise("test")
     data = data.withColumn("split", split)
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["active_days_7", "paid_7", "revenue_7"], outputCol="features"
+        inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["active_days_7"], outputCol="features"
     )
     model = Pipeline(stages=_categorical_stages(CATEGORICAL) + [assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(
         data.where(F.col("split") == "train")
