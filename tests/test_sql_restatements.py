@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, duck
-from winback.jobs import activity, attribution, audits, coverage, lifecycle, presence, reconciliation, revenue_reports, stored, timeline_reports
+from winback.jobs import activity, attribution, audits, coverage, features, lifecycle, presence, reconciliation, restatement, revenue_reports, stored, timeline_reports
 
 CASES = [
     (lifecycle.unified_return_feeds, lifecycle.UNIFIED_RETURN_FEEDS_SQL),
@@ -57,6 +57,9 @@ CASES = [
     (attribution.untracked_comebacks, attribution.UNTRACKED_COMEBACKS_SQL),
     (reconciliation.mart_reconciliation, reconciliation.MART_RECONCILIATION_SQL),
     (reconciliation.return_revenue_by_campaign, reconciliation.RETURN_REVENUE_BY_CAMPAIGN_SQL),
+    (restatement.mart_restatement_report, restatement.MART_RESTATEMENT_REPORT_SQL),
+    (restatement.timeline_consistency_audit, restatement.TIMELINE_CONSISTENCY_AUDIT_SQL),
+    (features.user_month_features, features.USER_MONTH_FEATURES_SQL),
     (presence.comeback_survival_curve, presence.COMEBACK_SURVIVAL_CURVE_SQL),
     (presence.player_balance, presence.PLAYER_BALANCE_SQL),
 ]

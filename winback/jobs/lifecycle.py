@@ -39,8 +39,8 @@ def unified_return_feeds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_sql(apps, start: str, end: str, basis: str, campaign: bool = False) -> str:
-    """SQL of the unified stream with its feed name and, if asked, its campaign, for either date rule."""
+def stream_sql(apps, start: str, end: str, basis: str, campaign: bool = False, month: bool = False) -> str:
+    """SQL of the unified stream with its feed name and, if asked, its campaign or delivery month, for either date rule."""
     def branch(table, tag, feed, retarget):
         ev = parse_sql("event_time")
         inst = ev if retarget else parse_sql("install_time")
@@ -53,7 +53,7 @@ def stream_sql(apps, start: str, end: str, basis: str, campaign: bool = False) -
             cond += f" AND month BETWEEN date_trunc('month', DATE '{start}') AND date_trunc('month', DATE '{end}')"
         return (
             f"SELECT app_short, customer_user_id, country_code, media_source, {inst} AS install_time, "
-            f"'{tag}' AS type, '{feed}' AS feed{', campaign' if campaign else ''} FROM {table} WHERE app_short IN {in_list(apps)} AND {cond}{extra}"
+            f"'{tag}' AS type, '{feed}' AS feed{', campaign' if campaign else ''}{', month' if month else ''} FROM {table} WHERE app_short IN {in_list(apps)} AND {cond}{extra}"
         )
     return " UNION ALL ".join(
         [
@@ -147,7 +147,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ({KNOWN_RETURNS_CTE}) k WHERE k.user_id = f.cust
 
 LOST_RETURNS_BUILD_SQL = LOST_RETURNS_CTE
 
-def timeline_sql(through: str | None = None) -> str:
+def timeline_sql(through: str | None = None, as_of: str = "2023-12-01", hidden: str = "hidden_returns") -> str:
     """The return timeline as SQL, optionally from the tagged rows dated up to ``through`` only."""
     cut = f"WHERE install_date <= DATE '{through}'" if through else ""
     return f"""
@@ -155,11 +155,11 @@ SELECT app_short, user_id, install_date, install_time, country_code, media_sourc
 FROM (
   SELECT *, row_number() OVER (PARTITION BY app_short, user_id, install_date ORDER BY seq) AS day_rank
   FROM (
-    SELECT *, coalesce(lead(install_time) OVER w, TIMESTAMP '2023-12-01 00:00:00') AS switch_date,
+    SELECT *, coalesce(lead(install_time) OVER w, TIMESTAMP '{as_of} 00:00:00') AS switch_date,
            row_number() OVER w AS seq
     FROM (SELECT * FROM (
       SELECT *, 'normal' AS reinstall_type FROM ({KNOWN_RETURNS_CTE}) k
-      UNION ALL SELECT *, 'hidden' FROM hidden_returns
+      UNION ALL SELECT *, 'hidden' FROM {hidden}
       UNION ALL SELECT *, 'lost' FROM ({LOST_RETURNS_CTE}) l
       UNION ALL SELECT *, 're-engagement' FROM reengagements_attributed
       UNION ALL SELECT *, 're-engagement' FROM reengagements_network) s {cut}) t

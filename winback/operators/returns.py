@@ -41,6 +41,7 @@ def unify_return_feeds(
     date_basis: str = "event",
     with_feed: bool = False,
     with_campaign: bool = False,
+    with_month: bool = False,
 ) -> DataFrame:
     """Stack the three reinstall feeds into one stream of reinstalls.
 
@@ -80,6 +81,8 @@ def unify_return_feeds(
             cols.append(F.lit(feed_name).alias("feed"))
         if with_campaign:
             cols.append(F.col("campaign"))
+        if with_month:
+            cols.append(F.col("month"))
         return typed.where(cond).select(*cols)
 
     return (

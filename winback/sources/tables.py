@@ -7,9 +7,11 @@ tables scans only those three, and only the columns it selects.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 INPUT_TABLES = (
     "paid_reinstalls",
@@ -92,3 +94,30 @@ class Inputs:
     @cached_property
     def reengagements_network(self) -> DataFrame:
         return self.table("reengagements_network")
+
+
+# The column that tells when a row was delivered, as a day or a time.
+ARRIVAL = {
+    "paid_reinstalls": "month",
+    "organic_reinstalls": "month",
+    "retargeting_conversions": "month",
+    "purchases": "received_at",
+    "users": "install_datetime",
+    "hidden_returns": "install_time",
+    "reengagements_attributed": "install_time",
+    "reengagements_network": "install_time",
+}
+
+
+class DeliveredInputs(Inputs):
+    """The inputs as they were before ``day``; mappings and registries have no history and stay whole."""
+
+    def __init__(self, spark: SparkSession, root: str, day: date):
+        super().__init__(spark, root)
+        self.day = day
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        if name == "activity_snapshots":
+            return rows.where(F.col("hour") < (self.day - date(1970, 1, 1)).days * 86400)
+        return rows.where(F.col(ARRIVAL[name]) < F.lit(self.day)) if name in ARRIVAL else rows
