@@ -3,8 +3,8 @@
 A ``Warehouse`` is a database in the session catalog whose tables live under
 one shared folder (by default a new folder inside the cluster's
 ``spark.checkpoint.dir``).  Tables are external: their data stays where it
-was written, and the library never deletes files.  Whole-table rewrites go
-to a new versioned folder and are swapped in by renaming catalog entries,
+was written; older copies are deleted only on request, and only those that the
+same run made.  Whole-table rewrites go to a new versioned folder and are swapped in by renaming catalog entries,
 so readers see either the old or the new table, never a half-written one.
 
 Beside the tables lies a record of each one's folder and layout.  A catalog that forgets its tables
@@ -61,6 +61,25 @@ def brief_shuffles(spark: SparkSession):
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+_checkpoints: list[list[str]] = []
+
+
+@contextmanager
+def working_files(spark: SparkSession) -> Iterator[None]:
+    """What ``materialize`` writes inside is deleted at the end; what reads it has to be done by then."""
+    _checkpoints.append([])
+    try:
+        yield
+    finally:
+        for folder in _checkpoints.pop():
+            delete_folder(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage (a reliable checkpoint).
 
@@ -71,7 +90,10 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_folder(df.sparkSession)}/winback-checkpoints")
     with brief_shuffles(df.sparkSession):
-        return df.select("*").checkpoint(eager=True)
+        done = df.select("*").checkpoint(eager=True)
+    if _checkpoints:
+        _checkpoints[-1].append(done._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return done
 
 
 # Writer tasks per core for partitioned writes; each task writes its hash share of the partitions.
@@ -93,6 +115,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._written: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
     @classmethod
@@ -121,7 +144,16 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def new_location(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{_token()}"
+        """A folder for a new copy of a table."""
+        self._written.append(f"{self.root}/{table}/v-{_token()}")
+        return self._written[-1]
+
+    def delete_older_copies(self) -> None:
+        """Delete the copies of tables that this object wrote and has since replaced."""
+        live = {r["location"].rstrip("/").rsplit("/", 1)[-1] for r in self._records()}
+        for folder in [f for f in self._written if f.rsplit("/", 1)[-1] not in live]:
+            delete_folder(self.spark, folder)
+            self._written.remove(folder)
 
     # Records of the tables -----------------------------------------------------------------------
 
