@@ -42,7 +42,8 @@ def made_up_rows():
 def test_collocations_equal_brute_force(spark, monkeypatch):
     rows = made_up_rows()
     # Small ranges, so that lookups reach into other ranges.
-    monkeypatch.setattr(phrases, "RANGE_PHRASES", 7)
+    monkeypatch.setattr(phrases, "RANGE_CHARS", 3000)
+    monkeypatch.setattr(phrases, "_FOLD", 50)
     docs = spark.createDataFrame(rows, "lang string, text string").selectExpr("*", "1 as phrase", "2 as a", "3 as n")
     for least, top in ((12, 1000), (40, 5)):
         found = [tuple(r) for r in phrases.collocations(docs.repartition(5), least, top).collect()]

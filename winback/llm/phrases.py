@@ -4,22 +4,22 @@
    it, so pairs below the least count rule out almost all phrases.  What is left is kept as a bitmap of
    fixed size; its false hits cost time only.
 2. A second pass counts the phrases left.  Each shard grows an acyclic automaton, whose states are
-   beginnings of phrases with their counts, and hands out its phrases sorted.
-3. Phrases are dealt by prefix range.  Each range adds up the shards' counts and builds, from the sorted
-   sums, a minimal automaton that maps phrases to counts.
+   beginnings of phrases with their counts, and hands out its phrases sorted and packed by prefix range.
+3. Each range adds up the shards' counts and builds, from the sorted sums, a minimal automaton that maps
+   phrases to counts.  There are the more ranges the larger the corpus, so their size stays bounded.
 4. The parts of each phrase are looked up in the automaton of their range.
 """
 
 from __future__ import annotations
 
 import pickle
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, groupby
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,11 @@ MAX_WORDS = 5
 # Bits of the map of frequent words and pairs, and the words that a task gathers before it counts them.
 MAP_BITS = 1 << 26
 SHARD_WORDS = 1_000_000
-# Phrases that one automaton holds at most.
-RANGE_PHRASES = 50_000
+# Characters of the corpus for each prefix range, and the words by which phrases are dealt to ranges.
+RANGE_CHARS = 16_000_000
+PREFIX_WORDS = 3
+# Phrases that a range gathers before it adds them up.
+_FOLD = 1_000_000
 _SEGMENT = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = b"\xff"  # in no UTF-8 text
@@ -113,11 +116,15 @@ def paths(automaton: tuple) -> Iterator[tuple[str, int]]:
         stack += [(child, f"{phrase} {word}" if phrase else word) for word, child in arcs.items()]
 
 
+def _seed(lang: str) -> int:
+    return xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass"))
+
+
 class _Shard:
     """Words of one language, numbered as they come; number 0 ends a piece."""
 
     def __init__(self, lang: str):
-        self.seed = xxhash.xxh3_64_intdigest(lang.encode("utf-8", "surrogatepass"))
+        self.seed = _seed(lang)
         self.numbers: dict[bytes, int] = defaultdict(count().__next__)
         self.numbers[_BREAK]
         self.parts: list[np.ndarray] = []
@@ -191,17 +198,17 @@ def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def shard_phrases(shard: _Shard, bits: np.ndarray) -> list[tuple[str, int]]:
-    """Sorted phrases of a shard with their counts; the empty phrase stands for all words.
+def shard_phrases(shard: _Shard, bits: np.ndarray, ranges: int) -> pa.Table:
+    """(range, phrase, n) of a shard, sorted by range and phrase; the empty phrase stands for all words.
 
     States are numbered depth by depth: a state is its parent's number and its last word.
     """
     words, hashes = shard.sequence(), shard.hashes()
-    names = [w.decode("utf-8", "replace") for w in shard.numbers]
+    names = pa.array([w.decode("utf-8", "replace") for w in shard.numbers], pa.large_string())
     at = np.flatnonzero(words > 0)
-    found = [("", len(at))]
+    found = [(np.zeros(1, np.uint64), pa.array([""], pa.large_string()), np.array([len(at)]))]
     at = at[_marked(bits, hashes)[words[at]]]
-    parents, state = [""], np.zeros(len(at), np.int64)
+    state = np.zeros(len(at), np.int64)
     for depth in range(MAX_WORDS):
         if depth:
             # Every shard ends with a break, so a next word exists.
@@ -209,56 +216,74 @@ def shard_phrases(shard: _Shard, bits: np.ndarray) -> list[tuple[str, int]]:
             kept = (following > 0) & _marked(bits, _pair_hashes(hashes[last], hashes[following]))
             at, state = at[kept], state[kept]
         keys, state, counts = np.unique((state << 32) | words[at + depth], return_inverse=True, return_counts=True)
-        parents = [f"{parents[k >> 32]} {names[k & 0xFFFFFFFF]}" if depth else names[k & 0xFFFFFFFF] for k in keys.tolist()]
-        found += zip(parents, counts.tolist())
-    return sorted(found)
-
+        parent, word = keys >> 32, keys & 0xFFFFFFFF
+        if depth:
+            phrases = pc.binary_join_element_wise(phrases.take(pa.array(parent)), names.take(pa.array(word)), pa.scalar(" ", pa.large_string()))
+            prefix = _pair_hashes(prefix[parent], hashes[word]) if depth < PREFIX_WORDS else prefix[parent]
+        else:
+            phrases, prefix = names.take(pa.array(word)), hashes[word]
+        found.append((prefix % np.uint64(ranges), phrases, counts))
+    where, phrases, counts = zip(*found)
+    table = pa.table({"range": np.concatenate(where).astype(np.int64), "phrase": pa.chunked_array(phrases), "n": np.concatenate(counts)})
+    return table.sort_by([("range", "ascending"), ("phrase", "ascending")])
 
-def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
-    """Automata of all phrases that occur ``least`` times or more, one row for each prefix range.
 
-    Ranges are (range, lang, first, automaton): they hold the phrases of a language from ``first`` on.
-    """
-    bits = frequent_map(texts, least)
+def range_of(lang: str, phrase: str, ranges: int) -> int:
+    """The range to which shards deal a phrase."""
+    seed, prefix = _seed(lang), None
+    for word in phrase.split(" ")[:PREFIX_WORDS]:
+        own = np.array([xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"), seed)], np.uint64)
+        prefix = own if prefix is None else _pair_hashes(prefix, own)
+    return int(prefix[0]) % ranges
 
-    def count_phrases(batches):
-        for lang, shard in _shards(batches):
-            yield _rows(lang, shard_phrases(shard, bits))
 
-    def unite(batches):
-        rows = (r for b in batches for r in zip(b["lang"].to_pylist(), b["phrase"].to_pylist(), b["n"].to_pylist()))
-        lang, first, automaton = None, None, CountTransducer()
+def _packed(run: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(run)
+    return out.getvalue().to_pybytes()
 
-        def done():
-            if automaton.size:
-                yield pa.RecordBatch.from_pylist([{"lang": lang, "first": first, "automaton": automaton.dump()}])
 
-        for (own, phrase), group in groupby(rows, key=lambda r: r[:2]):
-            total = sum(n for _, _, n in group)
-            if total < least and phrase:
-                continue
-            if own != lang or automaton.size >= RANGE_PHRASES:
-                yield from done()
-                lang, first, automaton = own, phrase, CountTransducer()
-            automaton.add(phrase, total)
-        yield from done()
+def _summed(runs: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(runs).group_by("phrase", use_threads=False).aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
 
-    counted = stored(texts.mapInArrow(count_phrases, "lang string, phrase string, n long"), "shard-phrases")
-    summed = counted.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
-    ranges = summed.mapInArrow(unite, "lang string, first string, automaton binary")
-    return stored(ranges.select(F.monotonically_increasing_id().alias("range"), "*"), "phrase-ranges")
 
+def phrase_counts(texts: DataFrame, least: int, ranges: int) -> DataFrame:
+    """Automata of all phrases that occur ``least`` times or more: (lang, range, automaton)."""
+    bits = frequent_map(texts, least)
 
-def look_up(parts: DataFrame, ranges: DataFrame) -> DataFrame:
+    def count_phrases(batches):
+        for lang, shard in _shards(batches):
+            found = shard_phrases(shard, bits, ranges)
+            present, starts = np.unique(found["range"].to_numpy(), return_index=True)
+            for where, start, end in zip(present.tolist(), starts.tolist(), [*starts[1:].tolist(), len(found)]):
+                run = _packed(found.slice(start, end - start).select(["phrase", "n"]))
+                yield pa.RecordBatch.from_pydict({"lang": [lang], "range": [where], "run": [run]})
+
+    def unite(runs: pa.Table) -> pa.Table:
+        total, gathered = [], 0
+        for run in runs["run"]:
+            total.append(pa.ipc.open_stream(run.as_buffer()).read_all())
+            gathered += len(total[-1])
+            if gathered > _FOLD:
+                total, gathered = [_summed(total)], 0
+        summed = _summed(total)
+        kept = summed.filter((pc.field("n") >= least) | (pc.field("phrase") == "")).sort_by("phrase")
+        automaton = CountTransducer()
+        for phrase, n in zip(kept["phrase"].to_pylist(), kept["n"].to_pylist()):
+            automaton.add(phrase, n)
+        return pa.table({"lang": runs["lang"][:1], "range": runs["range"][:1], "automaton": pa.array([automaton.dump()], pa.binary())})
+
+    counted = texts.mapInArrow(count_phrases, "lang string, range long, run binary")
+    return stored(counted.groupBy("lang", "range").applyInArrow(unite, "lang string, range long, automaton binary"), "phrase-ranges")
+
+
+def look_up(parts: DataFrame, automata: DataFrame, ranges: int) -> DataFrame:
     """(lang, phrase, f) for distinct (lang, phrase) rows, each from the automaton of its range."""
-    # One short row for each RANGE_PHRASES frequent phrases.
-    starts = sorted((r.lang, r.first.encode("utf-8", "surrogatepass"), r.range) for r in ranges.select("lang", "first", "range").collect())
-    keys = [s[:2] for s in starts]
 
     def route(batches):
         for b in batches:
-            wanted = zip(b["lang"].to_pylist(), b["phrase"].to_pylist())
-            found = [starts[max(bisect_right(keys, (lang, p.encode("utf-8", "surrogatepass"))) - 1, 0)][2] for lang, p in wanted]
+            found = [range_of(lang, p, ranges) for lang, p in zip(b["lang"].to_pylist(), b["phrase"].to_pylist())]
             yield pa.RecordBatch.from_arrays([b["lang"], b["phrase"], pa.array(found, pa.int64())], ["lang", "phrase", "range"])
 
     def compose(wanted: pa.Table, automata: pa.Table) -> pa.Table:
@@ -267,10 +292,10 @@ def look_up(parts: DataFrame, ranges: DataFrame) -> DataFrame:
         return pa.table({"lang": wanted["lang"], "phrase": wanted["phrase"], "f": pa.array(weights, pa.int64())})
 
     routed = parts.select("lang", "phrase").mapInArrow(route, "lang string, phrase string, range long")
-    return routed.groupBy("range").cogroup(ranges.groupBy("range")).applyInArrow(compose, "lang string, phrase string, f long")
+    return routed.groupBy("lang", "range").cogroup(automata.groupBy("lang", "range")).applyInArrow(compose, "lang string, phrase string, f long")
 
 
-def _phrases(ranges: DataFrame) -> DataFrame:
+def _phrases(automata: DataFrame) -> DataFrame:
     """(lang, phrase, a) of all automata."""
 
     def spell(batches):
@@ -278,8 +303,7 @@ def _phrases(ranges: DataFrame) -> DataFrame:
             for lang, automaton in zip(b["lang"].to_pylist(), b["automaton"]):
                 yield _rows(lang, list(paths(pickle.loads(automaton.as_py()))))
 
-    return ranges.select("lang", "automaton").mapInArrow(spell, "lang string, phrase string, n long").withColumnRenamed("n", "a")
-
+    return automata.select("lang", "automaton").mapInArrow(spell, "lang string, phrase string, n long").withColumnRenamed("n", "a")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
@@ -293,15 +317,16 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     each; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    ranges = phrase_counts(texts, least)
-    spelled = stored(_phrases(ranges), "phrases")
+    ranges = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // RANGE_CHARS
+    automata = phrase_counts(texts, least, ranges)
+    spelled = stored(_phrases(automata), "phrases")
     totals = spelled.where("phrase = ''").select("lang", F.col("a").alias("n"))
     candidates = spelled.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
 
     cuts = candidates.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     cuts = cuts.select("lang", "phrase", "a", "k", F.array_join(F.expr("slice(words, 1, k)"), " ").alias("first"), F.array_join(F.expr("slice(words, k + 1, size(words))"), " ").alias("rest"))
     parts = cuts.select("lang", F.explode(F.array("first", "rest")).alias("phrase")).distinct()
-    found = stored(look_up(parts, ranges), "phrase-parts")
+    found = stored(look_up(parts, automata, ranges), "phrase-parts")
     left = found.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l"))
     right = found.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r"))
     # Counts stay below 10^15, so the products fit the decimals and the division is exact.
