@@ -30,7 +30,7 @@ from winback.operators.ranking import top_k_per_group
 MAX_WORDS = 5
 # Bits of the map of frequent words and pairs, and the words that a task gathers before it counts them.
 MAP_BITS = 1 << 26
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 # Characters of the corpus for each prefix range, and the words by which phrases are dealt to ranges.
 RANGE_CHARS = 16_000_000
 PREFIX_WORDS = 3
@@ -144,7 +144,8 @@ class _Shard:
         self.parts.append(np.zeros(1, np.int64))
 
     def sequence(self) -> np.ndarray:
-        return np.concatenate(self.parts)
+        self.parts = [np.concatenate(self.parts)]
+        return self.parts[0]
 
     def hashes(self) -> np.ndarray:
         return np.fromiter((xxhash.xxh3_64_intdigest(w, self.seed) for w in self.numbers), np.uint64, len(self.numbers))
