@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +22,7 @@ from winback.config import DEFAULT
 from winback.functions import collapse_long_tail, epoch_ms_to_timestamp
 from winback.jobs.activity import midnight_snapshots
 from winback.jobs.lifecycle import stages
+from winback.plans.store import materialize
 
 CATEGORICAL = ["app_short", "country", "source"]
 
@@ -121,6 +122,51 @@ RETURN_WINDOW_DAYS = 90
 LAPSE_DAYS = 30
 
 
+def active_months(seen: DataFrame, returns: DataFrame) -> DataFrame:
+    """Months in which a user was active, each with what is known until the next one.
+
+    ``seen`` and ``returns`` hold (app_short, user_id, ts).  Per (app, user, month): the last active
+    day, all returns so far, the next active month, and the first return after this month, if it
+    falls into the next four active ones.
+    """
+    keys = ["app_short", "user_id"]
+    day = F.col("ts").cast("date")
+    events = seen.select(*keys, day.alias("day"), F.lit(None).cast("date").alias("returned")).unionByName(
+        returns.select(*keys, day.alias("day"), day.alias("returned"))
+    )
+    months = events.groupBy(*keys, F.trunc("day", "month").alias("month")).agg(
+        F.max("day").alias("last_day"), F.min("returned").alias("first_return"), F.count("returned").alias("n_returns")
+    )
+    history = Window.partitionBy(*keys).orderBy("month")
+    return months.select(
+        *keys, "month", "last_day",
+        F.sum("n_returns").over(history.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("returns_before"),
+        F.lead("month").over(history).alias("next_month"),
+        F.min("first_return").over(history.rowsBetween(1, 4)).alias("next_return"),
+    )
+
+
+def lapsed_months(active: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per user and month start, up to the as-of month, at which the user was away for ``LAPSE_DAYS`` or more.
+
+    Each active month alone yields the month starts up to the next one, so nothing is shuffled.
+    """
+    last_month = F.lit(as_of.replace(day=1))
+    until = F.least("next_month", last_month)  # without a next month: the as-of month
+    horizon_end = F.date_add("month", RETURN_WINDOW_DAYS)
+    returned = F.col("next_return").isNotNull() & (F.col("next_return") < horizon_end)
+    return (
+        active.where(F.col("month") < last_month)
+        .withColumn("month", F.explode(F.sequence(F.add_months("month", 1), until, F.expr("INTERVAL 1 MONTH"))))
+        .withColumn("days_away", F.datediff("month", "last_day").cast("double"))
+        .where(F.col("days_away") >= LAPSE_DAYS)
+        .select(
+            "app_short", "user_id", "month", "days_away", "returns_before",
+            F.when(horizon_end <= F.lit(as_of), returned.cast("double")).alias("label"),
+        )
+    )
+
+
 def lapse_panel(spark: SparkSession, root: str) -> DataFrame:
     """Monthly panel of lapsed users: (app, user, month) with days away, history and whether they returned.
 
@@ -131,55 +177,39 @@ def lapse_panel(spark: SparkSession, root: str) -> DataFrame:
     not yet complete at the as-of date).
     """
     s = stages(spark, root)
-    as_of = s.config.as_of
-    timeline = s.return_timeline
-    returns = timeline.where(F.col("install_time").isNotNull()).select("app_short", "user_id", F.col("install_time").alias("ts"))
-    activity = (
+    returns = s.return_timeline.where(F.col("install_time").isNotNull()).select("app_short", "user_id", F.col("install_time").alias("ts"))
+    seen = (
         midnight_snapshots(spark, root)
         .where(F.col("last_active").isNotNull())
         .select("app_short", F.col("event_user").alias("user_id"), epoch_ms_to_timestamp("last_active").alias("ts"))
-        .unionByName(returns)
-    )
-    monthly = activity.groupBy("app_short", "user_id", F.trunc(F.col("ts").cast("date"), "month").alias("month")).agg(
-        F.max("ts").alias("last_ts")
     )
-    return_months = returns.groupBy("app_short", "user_id", F.trunc(F.col("ts").cast("date"), "month").alias("month")).agg(
-        F.min(F.col("ts").cast("date")).alias("first_return"), F.count(F.lit(1)).alias("n_returns")
-    )
-    users = monthly.groupBy("app_short", "user_id").agg(F.min("month").alias("first_month"))
-    last_month = F.lit(as_of.replace(day=1))
-    # One row per user and month from the month after first activity to the as-of month: bounded by the calendar.
-    # Users first seen in the as-of month or later have none.
-    grid = users.where(F.col("first_month") < last_month).select(
-        "app_short", "user_id",
-        F.explode(F.sequence(F.add_months("first_month", 1), last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
-    panel = grid.join(monthly, ["app_short", "user_id", "month"], "full").join(
-        return_months, ["app_short", "user_id", "month"], "left"
-    )
-    past = Window.partitionBy("app_short", "user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = Window.partitionBy("app_short", "user_id").orderBy("month").rowsBetween(0, 3)
-    panel = (
-        panel.withColumn("last_seen", F.max("last_ts").over(past))
-        .withColumn("returns_before", F.coalesce(F.sum("n_returns").over(past), F.lit(0)).cast("double"))
-        .withColumn("next_return", F.min("first_return").over(ahead))
-        .where(F.col("last_seen").isNotNull())
-        .withColumn("days_away", F.datediff("month", F.col("last_seen").cast("date")).cast("double"))
-        .where(F.col("days_away") >= LAPSE_DAYS)
-    )
-    horizon_end = F.date_add("month", RETURN_WINDOW_DAYS)
-    known = horizon_end <= F.lit(as_of)
-    returned = F.col("next_return").isNotNull() & (F.col("next_return") < horizon_end)
-    return panel.select(
-        "app_short", "user_id", "month", "days_away", "returns_before",
-        F.when(known, returned.cast("double")).alias("label"),
+    return lapsed_months(materialize(active_months(seen, returns)), s.config.as_of)
+
+
+def return_model(examples: DataFrame) -> PipelineModel:
+    """Learn ``label`` from (app_short, days_away, returns_before).
+
+    Equal examples are learnt as one that weighs as much as all of them, so the training data stays
+    small however many users there are.
+    """
+    alike = examples.groupBy("app_short", "days_away", "returns_before", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    alike = materialize(alike)
+    n, squares = alike.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("weight"))).first()
+    # Spark divides a weighted variance by n - squares / n, not by n - 1.  The penalty applies to
+    # features scaled by it, and is set to what it would be for single examples.
+    scale = (n - squares / n) / (n - 1) if n and squares < n * n else 1.0
+    assembler = VectorAssembler(
+        inputCols=["app_short_vec", "days_away", "log_days_away", "returns_before"], outputCol="features"
     )
+    log_days = SQLTransformer(statement="SELECT *, log1p(days_away) AS log_days_away FROM __THIS__")
+    lr = LogisticRegression(maxIter=50, regParam=0.01 * scale, weightCol="weight")
+    return Pipeline(stages=[log_days] + _categorical_stages(["app_short"]) + [assembler, lr]).fit(alike)
 
 
 def return_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
     """Chance that a lapsed user (30+ days away) returns within 90 days."""
     as_of_month = DEFAULT.as_of.replace(day=1)
-    panel = lapse_panel(spark, root).withColumn("log_days_away", F.log1p("days_away"))
+    panel = lapse_panel(spark, root)
     split = (
         F.when(F.col("month") == F.lit(as_of_month), "score")
         .when(F.col("label").isNull(), "unlabelled")
@@ -187,11 +217,7 @@ def return_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
         .otherwise("test")
     )
     panel = panel.withColumn("split", split).where(F.col("split") != "unlabelled")
-    assembler = VectorAssembler(
-        inputCols=["app_short_vec", "days_away", "log_days_away", "returns_before"], outputCol="features"
-    )
-    lr = LogisticRegression(maxIter=50, regParam=0.01)
-    model = Pipeline(stages=_categorical_stages(["app_short"]) + [assembler, lr]).fit(panel.where(F.col("split") == "train"))
+    model = return_model(panel.where(F.col("split") == "train"))
     return model.transform(panel).select(
         "app_short", "user_id", "month", "days_away", "returns_before",
         F.col("label").cast("int").alias("returned_90"),
