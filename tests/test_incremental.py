@@ -19,3 +19,15 @@ def test_batches_of_one_received_day_add_up(spark, small):
     rebuilt = sorted(map(str, mart_refresh.build(stages, Warehouse.fresh(spark, "rebuilt")).collect()))
     for _ in range(2):
         assert sorted(map(str, mart_refresh.refresh(stages, warehouse, late).collect())) == rebuilt
+
+
+def test_picked_purchases_are_not_read_again(spark):
+    rows = [("gs_gp", "P1", 1), ("gs_gp", "P1", 1), ("gs_gp", "P2", 2), ("gs_as", "P1", 3), ("gs_gp", None, 4)]
+    purchases = spark.createDataFrame(rows, "app_short string, player_id string, n int").selectExpr(
+        "*", "timestamp_ntz'2023-01-01 10:00:00' AS created", "CAST(n AS decimal(10,2)) AS revenue_usd"
+    )
+    players = spark.createDataFrame([("gs_gp", "P1")], "app_short string, player_id string")
+    picked = mart_refresh.purchases_of(players, purchases)
+    assert [(r.app_short, r.player_id, int(r.revenue_usd)) for r in picked.collect()] == [("gs_gp", "P1", 1)] * 2
+    # Every sum over them starts from the stored rows, not from the join.
+    assert "Join" not in picked.groupBy("player_id").count()._jdf.queryExecution().optimizedPlan().toString()

@@ -11,7 +11,7 @@ from winback.config import DEFAULT
 from winback.operators.coverage import missing_slices, slice_grid
 from winback.operators.returns import known_returns_from_feeds
 from winback.plans import backfill as bf
-from winback.plans.store import Warehouse, brief_shuffles
+from winback.plans.store import Warehouse, brief_shuffles, hash_joins, materialize, setting
 from winback.sources import Inputs
 
 START, END = dt.date(2021, 1, 1), dt.date(2021, 12, 31)
@@ -119,3 +119,18 @@ def test_brief_shuffles_restores_the_setting(spark):
         assert spark.conf.get(setting) == "true"
         raise ValueError
     assert spark.conf.get(setting, None) == before
+
+
+def test_hash_joins_do_not_sort_either_side(spark):
+    def joined():
+        left = spark.range(2000).selectExpr("id % 500 AS k", "id AS a")
+        right = spark.range(500).selectExpr("id AS k", "id * 2 AS b")
+        return left.join(right, "k")
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with hash_joins(spark):
+            df = joined()
+            rows = sorted(df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        assert rows == sorted(joined().collect()) == sorted(materialize(joined()).collect())

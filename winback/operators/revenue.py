@@ -75,6 +75,7 @@ def install_revenue(
     start: date,
     end: date,
     horizons: Sequence[int],
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Earliest in-range install per (app, user) with revenue at each day horizon.
 
@@ -82,10 +83,11 @@ def install_revenue(
     under N, with no lower bound; ``revenue_all`` sums every purchase.  Records
     equal in (app, user, time, country, source) pool their purchases, and a
     repeated record counts its purchases once per copy.  Sums stay decimal.
+    ``daily`` may hold the ``purchase_days`` of ``purchases`` if they are already there.
     """
     records = install_records_in_range(users, partners, apps, start, end)
     copies = records.groupBy(*INSTALL_KEYS, "player_id").agg(F.count(F.lit(1)).alias("_k"))
-    daily = purchase_days(purchases)
+    daily = purchase_days(purchases) if daily is None else daily
     joined = copies.join(daily, ["app_short", "player_id"], "left")
     offset = F.datediff(F.col("day"), F.col("install_datetime").cast("date"))
     amount = F.col("revenue") * F.col("_k")
@@ -174,7 +176,9 @@ RETURN_KEYS = [
 ]
 
 
-def return_revenue(qualified: DataFrame, purchases: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def return_revenue(
+    qualified: DataFrame, purchases: DataFrame, horizons: Sequence[int], daily: DataFrame | None = None
+) -> DataFrame:
     """Revenue credited to each qualified return.
 
     ``revenue_N_after_r`` counts purchases 0..N days after the return's day
@@ -182,7 +186,7 @@ def return_revenue(qualified: DataFrame, purchases: DataFrame, horizons: Sequenc
     ``revenue_all_after_r`` counts purchases from the return's time through
     ``switch_date`` inclusive.  A return's mapping rows pool, so k identical
     mappings count each purchase k times.  ``num`` numbers each user's
-    returns in an app by day.
+    returns in an app by day.  ``daily`` may hold the ``purchase_days`` of ``purchases``.
     """
     labels = horizon_labels(horizons)
     copies = qualified.groupBy(*RETURN_KEYS, "install_time", "player_id").agg(F.count(F.lit(1)).alias("_k"))
@@ -194,7 +198,7 @@ def return_revenue(qualified: DataFrame, purchases: DataFrame, horizons: Sequenc
 
     # Whole days strictly inside the interval: every purchase counts in the total,
     # and in horizon N when the day offset is at most N.
-    daily = purchase_days(purchases).where(F.col("day").isNotNull())
+    daily = (purchase_days(purchases) if daily is None else daily).where(F.col("day").isNotNull())
     inner = timed.join(
         daily,
         ["app_short", "player_id"],

@@ -110,7 +110,7 @@ def advance(inputs: Inputs, warehouse: Warehouse, config: LifecycleConfig = DEFA
     )
     affected = materialize(affected.distinct())
     players = links.join(affected, USER, "left_semi").select("app_short", "player_id").distinct()
-    purchases = inputs.purchases.join(players, ["app_short", "player_id"], "left_semi")
+    purchases = mart_refresh.purchases_of(players, inputs.purchases)
     fresh = mart_refresh.ledger_of(stages, qualified, affected, purchases)
     kept = warehouse.table("acquisition_ledger").drop("user_id_bucket").join(affected, USER, "left_anti")
     # The ledger goes first: until the timeline is replaced, a new run finds the same changes again.

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from winback.functions import collapse_long_tail
 from winback.operators import cohorts, revenue
 from winback.plans.stages import Stages
-from winback.plans.store import Warehouse, insert_overwriting_partitions
+from winback.plans.store import Warehouse, insert_overwriting_partitions, materialize
 from winback.schemas import COHORT_MART
 
 USER_SORT = ("app_short", "user_id")
@@ -61,14 +61,22 @@ def links(stages: Stages, qualified: DataFrame) -> DataFrame:
     )
 
 
+def purchases_of(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The purchases of ``players``, picked out once for the several sums that read them."""
+    needed = purchases.select("app_short", "player_id", "created", "revenue_usd")
+    return materialize(needed.join(players, ["app_short", "player_id"], "left_semi"))
+
+
 def ledger_of(stages: Stages, qualified: DataFrame, installs_users: DataFrame | None, purchases: DataFrame) -> DataFrame:
     c = stages.config
     users = stages.inputs.users
     if installs_users is not None:
         users = users.join(installs_users, USER, "left_semi")
         qualified = qualified.join(installs_users, USER, "left_semi")
-    installs = revenue.install_revenue(users, stages.inputs.partners, purchases, c.apps, c.start, c.end, c.horizons)
-    returns = revenue.return_revenue(qualified, purchases, c.horizons).checkpoint(eager=True)
+    # Installs and returns both earn from the same daily sums.
+    daily = materialize(revenue.purchase_days(purchases))
+    installs = revenue.install_revenue(users, stages.inputs.partners, purchases, c.apps, c.start, c.end, c.horizons, daily)
+    returns = materialize(revenue.return_revenue(qualified, purchases, c.horizons, daily))
     overlap = revenue.install_overlap(installs, returns, c.minus_horizons)
     return revenue.acquisition_ledger(overlap, returns, c.horizons, c.minus_horizons)
 

@@ -61,6 +61,15 @@ def brief_shuffles(spark: SparkSession):
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def hash_joins(spark: SparkSession):
+    """Joins run inside look up the smaller side in a hash table instead of sorting both sides.
+
+    Spark decides this for each join once both sides are shuffled, and only if no part of the smaller
+    side exceeds this size; larger ones are sorted as before, so memory stays bounded.
+    """
+    return setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64MB")
+
+
 def delete_folder(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -89,7 +98,7 @@ def materialize(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_folder(df.sparkSession)}/winback-checkpoints")
-    with brief_shuffles(df.sparkSession):
+    with brief_shuffles(df.sparkSession), hash_joins(df.sparkSession):
         done = df.select("*").checkpoint(eager=True)
     if _checkpoints:
         _checkpoints[-1].append(done._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
@@ -216,7 +225,7 @@ class Warehouse:
         ordered = df.hint("rebalance", self.writer_tasks(), *partition_cols).select(*self.table(table).columns)
         # Large shuffle partitions are split at the advisory size; small ones must not be merged,
         # or one task would write most partition files, one after another.
-        with setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        with setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"), hash_joins(df.sparkSession):
             insert_overwriting_partitions(ordered, self.name(table))
 
     def writer_tasks(self) -> int:
@@ -304,7 +313,8 @@ class Warehouse:
             self.swap(table, staging)
             self.record(table, partition_by)
             return
-        writer.option("path", self.new_location(table)).saveAsTable(self.name(staging))
+        with hash_joins(df.sparkSession):
+            writer.option("path", self.new_location(table)).saveAsTable(self.name(staging))
         if cluster_by is not None:
             self._note_buckets(staging, n, cluster_by)
         self.swap(table, staging)

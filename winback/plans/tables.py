@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from winback.config import DEFAULT, LifecycleConfig
 from winback.operators import timeline as tl
 from winback.plans import backfill as bf
+from winback.plans import mart_refresh
 from winback.plans.stages import Stages
 from winback.plans.store import Warehouse, insert_overwriting_partitions
-from winback.schemas import COHORT_MART
 from winback.sources import Inputs
 
 USER_SORT = ("app_short", "user_id")
@@ -133,17 +133,10 @@ def upsert_timeline_day(warehouse: Warehouse, day_rows: DataFrame, day: dt.date,
 
 def build_cohort_mart(stages: Stages, warehouse: Warehouse) -> DataFrame:
     """Store the acquisition ledger, then full-refresh ``cohort_mart`` with the declared 28-column schema."""
-    from winback.operators import cohorts, revenue
-
-    c = stages.config
-    # Return revenue feeds both ledger halves; the stage is materialised once.
-    returns = stages.return_revenue
-    overlap = revenue.install_overlap(stages.install_revenue, returns, c.minus_horizons)
-    ledger_rows = revenue.acquisition_ledger(overlap, returns, c.horizons, c.minus_horizons)
+    ledger_rows = mart_refresh.ledger_of(stages, stages.qualified_returns, None, stages.purchases)
     warehouse.replace("acquisition_ledger", ledger_rows, cluster_by="user_id", sort_by=USER_SORT)
     ledger = warehouse.table("acquisition_ledger").drop("user_id_bucket")
-    mart = cohorts.cohort_mart(ledger, c.kept_countries, c.kept_sources, c.horizons, c.minus_horizons)
-    warehouse.replace("cohort_mart", mart.to(COHORT_MART))
+    warehouse.replace("cohort_mart", mart_refresh.mart_of(stages, ledger))
     return warehouse.table("cohort_mart")
 
 
