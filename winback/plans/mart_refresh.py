@@ -106,13 +106,13 @@ def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame, batch_id: st
     """
     warehouse.overwrite_partitions("mart_purchases", _of_batch(batch, batch_id or batch_fingerprint(batch)), BATCH)
     pairs = batch.where(F.col("player_id").isNotNull()).select("app_short", "player_id").distinct()
-    affected = (
+    affected = materialize(
         warehouse.table("revenue_links").join(pairs, ["app_short", "player_id"], "left_semi").select(*USER).distinct()
-    ).checkpoint(eager=True)
+    )
     qualified = warehouse.table("qualified_returns")
     # Only the affected users' players count; all other purchases are left out before anything is summed.
     players = warehouse.table("revenue_links").join(affected, USER, "left_semi").select("app_short", "player_id").distinct()
-    purchases = warehouse.table("mart_purchases").drop(*BATCH).join(players, ["app_short", "player_id"], "left_semi")
+    purchases = purchases_of(players, warehouse.table("mart_purchases"))
     fresh_rows = ledger_of(stages, qualified, affected, purchases)
 
     # Rewrite the ledger buckets that hold affected users.
@@ -122,21 +122,19 @@ def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame, batch_id: st
     columns = [c for c in ledger_now.columns if c != "user_id_bucket"]
     buckets = affected.select(bucket.alias("user_id_bucket")).distinct()
     kept = ledger_now.join(buckets, "user_id_bucket", "left_semi").join(affected, USER, "left_anti")
-    merged = (
+    merged = materialize(
         kept.select(*columns)
         .unionByName(fresh_rows.select(*columns))
         .repartition(n, "user_id")
         .withColumn("user_id_bucket", bucket)
         .sortWithinPartitions(*USER_SORT)
-        .checkpoint(eager=True)
     )
     insert_overwriting_partitions(merged.select(*ledger_now.columns), warehouse.name("acquisition_ledger"))
 
     # Recompute only the cohorts of affected users, then swap in the whole mart at once.
     ledger = warehouse.table("acquisition_ledger").drop("user_id_bucket")
     touched_ledger = ledger.join(affected, USER, "left_semi")
-    keys = mart_of(stages, touched_ledger).select(*[F.col(d).alias(f"k_{d}") for d in cohorts.DIMENSIONS]).distinct()
-    keys = keys.checkpoint(eager=True)
+    keys = materialize(mart_of(stages, touched_ledger).select(*[F.col(d).alias(f"k_{d}") for d in cohorts.DIMENSIONS]).distinct())
     c = stages.config
     keyed = ledger.select(
         *columns,
@@ -158,6 +156,5 @@ def refresh(stages: Stages, warehouse: Warehouse, batch: DataFrame, batch_id: st
     old = warehouse.table("cohort_mart")
     same_cohort = reduce(lambda a, b: a & b, [F.col(d).eqNullSafe(F.col(f"k_{d}")) for d in cohorts.DIMENSIONS])
     unchanged = old.join(keys, same_cohort, "left_anti")
-    new_mart = unchanged.unionByName(recomputed).checkpoint(eager=True)
-    warehouse.replace("cohort_mart", new_mart)
+    warehouse.replace("cohort_mart", unchanged.unionByName(recomputed))
     return warehouse.table("cohort_mart")
